@@ -1,0 +1,51 @@
+"""Comparing a Spark result with a DuckDB statement as multisets of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+from tripmart.sources.schemas import TABLES
+
+
+def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in DuckDB with every input table of ``source_dir`` as a view."""
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "__int__") and not isinstance(v, (bool, int, str, dt.date)):
+        try:
+            return float(f"{float(v):.{digits}g}")
+        except (TypeError, ValueError):
+            return v
+    return v
+
+
+def same_rows(spark_rows, duck: list[tuple], digits: int = 10) -> tuple[bool, str]:
+    """Multiset equality with doubles compared to ``digits`` significant digits."""
+    a = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows)
+    b = Counter(tuple(_norm(v, digits) for v in r) for r in duck)
+    if a == b:
+        return True, ""
+    only_a = list((a - b).elements())[:5]
+    only_b = list((b - a).elements())[:5]
+    return False, f"spark only ({sum((a - b).values())}): {only_a}\nduckdb only ({sum((b - a).values())}): {only_b}"

@@ -1,0 +1,62 @@
+"""DuckDB statements of what the queries return, used to test the Spark jobs.
+
+Each ``sql/<name>.sql`` file is a query over the input tables registered as
+views under their own names (raw_trips, zone_lookup, ...). Files that use the
+star-schema models are appended to the common table expressions of
+``sql/models.sql``. ``money_sum(x)`` in a file expands to an exact sum of
+whole cents, the same rule as ``tripmart.functions.exact_money_sum``.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# Queries that read only their own input table, without the model chain.
+STANDALONE = {
+    "scan_evolved_trips",
+    "lineage_runs",
+    "lineage_jobs",
+    "lineage_edges",
+    "test_results_table",
+    "quality_trend",
+    "append_trips",
+    "delete_trips",
+    "parse_trip_feed",
+}
+
+_MONEY = re.compile(r"money_sum\(([A-Za-z_][A-Za-z_0-9.]*)\)")
+
+
+def _expand_money(sql: str) -> str:
+    def repl(m: re.Match) -> str:
+        x = m.group(1)
+        return (
+            f"(CASE WHEN count({x}) = 0 THEN NULL ELSE "
+            f"CAST(COALESCE(sum(CASE WHEN isfinite({x}) THEN CAST(round({x} * 100) AS BIGINT) END), 0) AS DOUBLE) / 100.0"
+            f" + COALESCE(sum(CASE WHEN NOT isfinite({x}) THEN {x} END), 0.0) END)"
+        )
+
+    return _MONEY.sub(repl, sql)
+
+
+def available() -> list[str]:
+    """Names of the queries that have a DuckDB statement."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "models")
+
+
+def oracle_sql(name: str) -> str:
+    """The complete DuckDB statement for query ``name``."""
+    body = (SQL_DIR / f"{name}.sql").read_text()
+    if name in STANDALONE:
+        return _expand_money(body)
+    models = (SQL_DIR / "models.sql").read_text()
+    models = "\n".join(line for line in models.splitlines() if not line.lstrip().startswith("--"))
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        text = f"WITH {models.strip()},\n{body[5:]}"
+    else:
+        text = f"WITH {models.strip()}\n{body}"
+    return _expand_money(text)

@@ -1,0 +1,7 @@
+SELECT 'stg_taxi_trips' AS model_name, CAST(count(*) AS BIGINT) AS row_count FROM stg_taxi_trips
+UNION ALL SELECT 'stg_taxi_zones', CAST(count(*) AS BIGINT) FROM stg_taxi_zones
+UNION ALL SELECT 'int_trips_enriched', CAST(count(*) AS BIGINT) FROM int_trips_enriched
+UNION ALL SELECT 'fct_trips', CAST(count(*) AS BIGINT) FROM fct_trips
+UNION ALL SELECT 'dim_zones', CAST(count(*) AS BIGINT) FROM dim_zones
+UNION ALL SELECT 'dim_dates', CAST(count(*) AS BIGINT) FROM dim_dates
+UNION ALL SELECT 'agg_daily_revenue', CAST(count(*) AS BIGINT) FROM agg_daily_revenue

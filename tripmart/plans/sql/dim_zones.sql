@@ -1,0 +1 @@
+SELECT zone_id, zone_name, borough, service_zone FROM dim_zones

@@ -1,0 +1,3 @@
+SELECT vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+       pu_location_id, do_location_id, payment_type, fare_amount, tip_amount, total_amount
+FROM lake

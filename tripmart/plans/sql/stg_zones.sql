@@ -1,0 +1 @@
+SELECT zone_id, borough, zone_name, service_zone FROM stg_taxi_zones

@@ -1,0 +1,5 @@
+SELECT vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+       pickup_zone_id, dropoff_zone_id, payment_type, fare_amount, tip_amount, total_amount,
+       trip_duration_min, avg_speed_mph, tip_pct, pickup_zone_name, pickup_borough,
+       dropoff_zone_name, dropoff_borough
+FROM int_trips_enriched
