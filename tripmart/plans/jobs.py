@@ -11,12 +11,16 @@ plan with the filters and column pruning pushed into the Parquet scans.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators import checks as C
+from tripmart.operators.distribution import quantile_check
 from tripmart.plans import marts as M
+from tripmart.plans import quality as Q
 from tripmart.session import configure, workspace
 from tripmart.sources.landing import read_table, table_path, to_lake
 from tripmart.sources.seed import load_seed
@@ -128,3 +132,180 @@ def build(spark: SparkSession, source_dir: str) -> M.Marts:
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the star schema; one row per model with its row count."""
     return M.model_row_counts(build(spark, source_dir))
+
+
+def lazy_marts(spark: SparkSession, source_dir: str) -> M.Marts:
+    """All models as lazy DataFrames over the landed rows (nothing stored)."""
+    lake = lazy_lake(spark, source_dir)
+    trips = M.stg_trips(lake)
+    zones = lazy_zones(spark, source_dir)
+    enriched = M.trips_enriched(trips, zones)
+    fct = M.fct_trips(enriched)
+    return M.Marts(
+        lake=lake,
+        stg_trips=trips,
+        stg_zones=zones,
+        trips_enriched=enriched,
+        fct_trips=fct,
+        dim_zones=M.dim_zones(zones),
+        dim_dates=M.dim_dates(fct),
+        agg_daily_revenue=M.agg_daily_revenue(fct),
+    )
+
+
+# ---------------------------------------------------------------- quality
+
+
+# Run time stamped on stored outcomes when the caller gives none.
+DEFAULT_RUN_AT = _dt.datetime(2023, 2, 1, 0, 0, 0)
+
+
+def null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column the default suite declares not-null (17 rows)."""
+    models = lazy_marts(spark, source_dir).models()
+    parts = [C.null_counts(models[m], m, cols) for m, cols in Q.NOT_NULL.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def unique_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values in the columns the default suite declares unique (3 rows)."""
+    models = lazy_marts(spark, source_dir).models()
+    parts = [C.duplicate_values(models[m], m, c) for m, c in Q.UNIQUE]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def orphan_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact zone ids, pickup or dropoff, that the zone dimension lacks, with trip counts."""
+    m = lazy_marts(spark, source_dir)
+    return C.orphan_keys(
+        m.fct_trips, {"pickup": "pickup_zone_id", "dropoff": "dropoff_zone_id"}, m.dim_zones, "zone_id", "zone_id"
+    )
+
+
+def unexpected_payment_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment type codes outside 1-6 in the fact table, with trip counts."""
+    return C.unexpected_values(lazy_fct(spark, source_dir), "payment_type", [1, 2, 3, 4, 5, 6])
+
+
+def implausible_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warn-level plausibility test rows over the fact table."""
+    return Q.implausible_trips(lazy_fct(spark, source_dir))
+
+
+def impossible_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warn-level physics test rows over the enriched trips."""
+    return Q.impossible_trips(lazy_enriched(spark, source_dir))
+
+
+def excess_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error-level test rows: more than ten passengers."""
+    return Q.excess_passengers(lazy_enriched(spark, source_dir))
+
+
+def daily_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days present on both sides whose rollup count is off by more than 1%."""
+    m = lazy_marts(spark, source_dir)
+    return Q.daily_count_reconciliation(m.fct_trips, m.agg_daily_revenue, "inner")
+
+
+def daily_count_reconciliation_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconciliation that also reports days missing on either side."""
+    m = lazy_marts(spark, source_dir)
+    return Q.daily_count_reconciliation(m.fct_trips, m.agg_daily_revenue, "full")
+
+
+def dropoff_after_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expectation: every fact trip's dropoff is strictly after its pickup."""
+    return C.expect_pair_greater(lazy_fct(spark, source_dir), "dropoff_datetime", "pickup_datetime")
+
+
+def _rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "quality_rules")
+
+
+def fare_quantile_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expectation: exact fare quartiles lie in the ranges of the declared quantile rule."""
+    qs, ranges = Q.quantile_rule(_rules(spark, source_dir))
+    return quantile_check(lazy_fct(spark, source_dir), "fare_amount", qs, ranges, exact=True)
+
+
+def fare_quantile_check_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fare quartile expectation from a bounded-memory sketch (rank error <= 0.01% of n)."""
+    qs, ranges = Q.quantile_rule(_rules(spark, source_dir))
+    return quantile_check(lazy_fct(spark, source_dir), "fare_amount", qs, ranges, exact=False)
+
+
+def row_count_expectation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expectation: the fact row count is within the declared row-count rule's tolerance."""
+    expected, tolerance = Q.row_count_rule(_rules(spark, source_dir))
+    return C.expect_row_count(lazy_fct(spark, source_dir), expected, tolerance)
+
+
+def rolling_revenue_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose revenue lies outside mean ± 3 sd of the previous seven days."""
+    return C.rolling_bounds(lazy_daily(spark, source_dir), "pickup_date", "total_revenue", 7, 3.0)
+
+
+def duplicate_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact trips repeated on pickup time, dropoff time, pickup zone and vendor."""
+    return C.compound_duplicates(
+        lazy_fct(spark, source_dir), ["pickup_datetime", "dropoff_datetime", "pickup_zone_id", "vendor_id"]
+    )
+
+
+def run_test_suite(spark: SparkSession, source_dir: str, run_at: _dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Build the marts, run the 24 default tests, append the outcomes to the history.
+
+    Returns the outcomes as stored. The suite verdict is ``Q.suite_verdict``
+    of these rows.
+    """
+    marts = build(spark, source_dir)
+    outcomes = Q.run_test_suite(marts.models())
+    history = f"{workspace(spark, 'history')}/test_results"
+    Q.store_results(outcomes, history, run_at)
+    return Q.with_severity(Q.read_history(spark, history).filter(F.col("run_at") == F.lit(run_at)))
+
+
+def run_expectations(spark: SparkSession, source_dir: str, run_at: _dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Run the two range expectations on the fact table and store the result with its run time."""
+    result = Q.run_expectations(lazy_fct(spark, source_dir))
+    path = f"{workspace(spark, 'validations')}/trips_physics_suite"
+    result.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz")).write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop("run_at")
+
+
+def suite_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass, warn and fail counts over the 24 tests and 2 expectations."""
+    m = lazy_marts(spark, source_dir)
+    outcomes = Q.run_test_suite(m.models()).unionByName(
+        Q.expectation_outcomes(Q.run_expectations(m.fct_trips))
+    )
+    return Q.suite_verdict(outcomes)
+
+
+def store_test_results(spark: SparkSession, source_dir: str, run_at: _dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Append one suite run's outcomes to the test history and return the history.
+
+    The landed history is first copied into this run's own history table,
+    which then only ever receives appends.
+    """
+    history = f"{workspace(spark, 'history')}/test_results"
+    read_table(spark, source_dir, "test_results").write.mode("append").parquet(history)
+    outcomes = Q.run_test_suite(lazy_marts(spark, source_dir).models())
+    Q.store_results(outcomes, history, run_at)
+    return Q.read_history(spark, history)
+
+
+def custom_rule_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count rows selected by each enabled 'expression' rule of the rules table."""
+    m = lazy_marts(spark, source_dir)
+    return Q.custom_rule_check(_rules(spark, source_dir), m.models())
+
+
+def run_rule_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Evaluate every enabled declared rule against the models; one summary row per rule."""
+    m = lazy_marts(spark, source_dir)
+    return Q.run_rule_table(_rules(spark, source_dir), m.models())

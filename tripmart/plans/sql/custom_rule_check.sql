@@ -1,0 +1,10 @@
+WITH rule_counts AS (
+SELECT 21 AS rule_id, 'assert_trip_distance_plausible' AS test_name, 'warn' AS severity,
+       CAST(count(*) FILTER (WHERE COALESCE(trip_duration_min <= 0 OR (trip_distance > 0 AND trip_duration_min > 0 AND avg_speed_mph > 100) OR (trip_distance < 0.1 AND trip_duration_min < 1), false)) AS BIGINT) AS failures FROM fct_trips
+UNION ALL
+SELECT 22, 'assert_trip_physics', 'warn', count(*) FILTER (WHERE COALESCE(avg_speed_mph > 150 OR trip_duration_min < 0, false)) FROM int_trips_enriched
+UNION ALL
+SELECT 23, 'assert_daily_count_match', 'error', count(*) FILTER (WHERE COALESCE(passenger_count > 10, false)) FROM int_trips_enriched)
+SELECT rule_id, test_name, severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM rule_counts

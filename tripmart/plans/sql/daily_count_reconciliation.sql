@@ -1,0 +1,6 @@
+WITH src AS (SELECT pickup_date, CAST(count(*) AS BIGINT) AS source_count FROM fct_trips GROUP BY pickup_date),
+agg AS (SELECT pickup_date, CAST(sum(trip_count) AS BIGINT) AS agg_count FROM agg_daily_revenue GROUP BY pickup_date)
+SELECT pickup_date, source_count, agg_count, abs(source_count - agg_count) AS count_diff,
+       round_even(CAST(abs(source_count - agg_count) AS DOUBLE) / source_count * 100.0 * 100, 0) / 100 AS pct_diff
+FROM src JOIN agg USING (pickup_date)
+WHERE CAST(abs(source_count - agg_count) AS DOUBLE) / source_count > 0.01

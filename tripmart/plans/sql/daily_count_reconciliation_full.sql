@@ -1,0 +1,12 @@
+WITH src AS (SELECT pickup_date, CAST(count(*) AS BIGINT) AS source_count FROM fct_trips GROUP BY pickup_date),
+agg AS (SELECT pickup_date, CAST(sum(trip_count) AS BIGINT) AS agg_count FROM agg_daily_revenue GROUP BY pickup_date),
+both_sides AS (
+    SELECT COALESCE(src.pickup_date, agg.pickup_date) AS pickup_date,
+           COALESCE(source_count, 0) AS source_count, COALESCE(agg_count, 0) AS agg_count,
+           (src.pickup_date IS NULL OR agg.pickup_date IS NULL) AS missing
+    FROM src FULL OUTER JOIN agg ON src.pickup_date = agg.pickup_date)
+SELECT pickup_date, source_count, agg_count, abs(source_count - agg_count) AS count_diff,
+       CASE WHEN source_count <> 0 THEN
+           round_even(CAST(abs(source_count - agg_count) AS DOUBLE) / source_count * 100.0 * 100, 0) / 100 END AS pct_diff
+FROM both_sides
+WHERE missing OR (source_count <> 0 AND CAST(abs(source_count - agg_count) AS DOUBLE) / source_count > 0.01)

@@ -1,0 +1,9 @@
+WITH c AS (
+    SELECT CAST(count(*) FILTER (WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL) AS BIGINT) AS element_count,
+           CAST(count(*) FILTER (WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+                                   AND NOT (dropoff_datetime > pickup_datetime)) AS BIGINT) AS unexpected_count
+    FROM fct_trips)
+SELECT element_count, unexpected_count,
+       CASE WHEN element_count > 0 THEN unexpected_count * 100.0 / element_count END AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM c

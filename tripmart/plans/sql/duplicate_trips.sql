@@ -1,0 +1,6 @@
+SELECT pickup_datetime, dropoff_datetime, pickup_zone_id, vendor_id, CAST(count(*) AS BIGINT) AS row_count
+FROM fct_trips
+WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+  AND pickup_zone_id IS NOT NULL AND vendor_id IS NOT NULL
+GROUP BY pickup_datetime, dropoff_datetime, pickup_zone_id, vendor_id
+HAVING count(*) > 1

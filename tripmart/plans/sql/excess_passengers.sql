@@ -1,0 +1 @@
+SELECT vendor_id, passenger_count FROM int_trips_enriched WHERE COALESCE(passenger_count > 10, false)

@@ -1,0 +1,15 @@
+WITH v AS (SELECT fare_amount AS x FROM fct_trips WHERE fare_amount IS NOT NULL),
+n AS (SELECT count(*) AS n FROM v),
+q(quantile, min_value, max_value) AS (
+    VALUES (0.25::DOUBLE, 5.0::DOUBLE, 15.0::DOUBLE), (0.5, 8.0, 20.0), (0.75, 12.0, 35.0)),
+c AS (SELECT x, count(*) OVER (ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto FROM v),
+val AS (
+    SELECT q.quantile, min(c.x) AS value
+    FROM q, c, n
+    WHERE c.upto >= greatest(ceil(q.quantile * n.n), 1)
+    GROUP BY q.quantile),
+r AS (
+    SELECT q.quantile, val.value, q.min_value, q.max_value,
+           COALESCE(val.value BETWEEN q.min_value AND q.max_value, false) AS in_range
+    FROM q LEFT JOIN val ON q.quantile = val.quantile)
+SELECT quantile, value, min_value, max_value, in_range, bool_and(in_range) OVER () AS success FROM r

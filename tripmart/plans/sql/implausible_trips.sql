@@ -1,0 +1,3 @@
+SELECT pickup_datetime, dropoff_datetime, trip_distance, trip_duration_min, avg_speed_mph, total_amount
+FROM fct_trips
+WHERE COALESCE(trip_duration_min <= 0 OR (trip_distance > 0 AND trip_duration_min > 0 AND avg_speed_mph > 100) OR (trip_distance < 0.1 AND trip_duration_min < 1), false)

@@ -1,0 +1,3 @@
+SELECT vendor_id, pickup_datetime, trip_duration_min, trip_distance, avg_speed_mph
+FROM int_trips_enriched
+WHERE COALESCE(avg_speed_mph > 150 OR trip_duration_min < 0, false)

@@ -1,0 +1,50 @@
+SELECT 'stg_taxi_trips' AS model_name, 'pickup_datetime' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE pickup_datetime IS NULL) AS BIGINT) AS failures FROM stg_taxi_trips
+UNION ALL
+SELECT 'stg_taxi_trips' AS model_name, 'dropoff_datetime' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE dropoff_datetime IS NULL) AS BIGINT) AS failures FROM stg_taxi_trips
+UNION ALL
+SELECT 'stg_taxi_trips' AS model_name, 'pickup_zone_id' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE pickup_zone_id IS NULL) AS BIGINT) AS failures FROM stg_taxi_trips
+UNION ALL
+SELECT 'stg_taxi_trips' AS model_name, 'total_amount' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE total_amount IS NULL) AS BIGINT) AS failures FROM stg_taxi_trips
+UNION ALL
+SELECT 'stg_taxi_zones' AS model_name, 'zone_id' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE zone_id IS NULL) AS BIGINT) AS failures FROM stg_taxi_zones
+UNION ALL
+SELECT 'stg_taxi_zones' AS model_name, 'zone_name' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE zone_name IS NULL) AS BIGINT) AS failures FROM stg_taxi_zones
+UNION ALL
+SELECT 'int_trips_enriched' AS model_name, 'trip_duration_min' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE trip_duration_min IS NULL) AS BIGINT) AS failures FROM int_trips_enriched
+UNION ALL
+SELECT 'dim_zones' AS model_name, 'zone_id' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE zone_id IS NULL) AS BIGINT) AS failures FROM dim_zones
+UNION ALL
+SELECT 'dim_zones' AS model_name, 'borough' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE borough IS NULL) AS BIGINT) AS failures FROM dim_zones
+UNION ALL
+SELECT 'fct_trips' AS model_name, 'pickup_date' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE pickup_date IS NULL) AS BIGINT) AS failures FROM fct_trips
+UNION ALL
+SELECT 'fct_trips' AS model_name, 'pickup_zone_id' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE pickup_zone_id IS NULL) AS BIGINT) AS failures FROM fct_trips
+UNION ALL
+SELECT 'fct_trips' AS model_name, 'dropoff_zone_id' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE dropoff_zone_id IS NULL) AS BIGINT) AS failures FROM fct_trips
+UNION ALL
+SELECT 'fct_trips' AS model_name, 'total_amount' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE total_amount IS NULL) AS BIGINT) AS failures FROM fct_trips
+UNION ALL
+SELECT 'fct_trips' AS model_name, 'trip_duration_min' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE trip_duration_min IS NULL) AS BIGINT) AS failures FROM fct_trips
+UNION ALL
+SELECT 'agg_daily_revenue' AS model_name, 'pickup_date' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE pickup_date IS NULL) AS BIGINT) AS failures FROM agg_daily_revenue
+UNION ALL
+SELECT 'agg_daily_revenue' AS model_name, 'trip_count' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE trip_count IS NULL) AS BIGINT) AS failures FROM agg_daily_revenue
+UNION ALL
+SELECT 'agg_daily_revenue' AS model_name, 'total_revenue' AS column_name, CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) FILTER (WHERE total_revenue IS NULL) AS BIGINT) AS failures FROM agg_daily_revenue

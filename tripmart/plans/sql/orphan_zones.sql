@@ -1,0 +1,7 @@
+SELECT role, zone_id, CAST(count(*) AS BIGINT) AS trips
+FROM (SELECT 'pickup' AS role, pickup_zone_id AS zone_id FROM fct_trips
+      UNION ALL
+      SELECT 'dropoff' AS role, dropoff_zone_id AS zone_id FROM fct_trips) AS ends
+WHERE zone_id IS NOT NULL
+  AND zone_id NOT IN (SELECT zone_id FROM dim_zones WHERE zone_id IS NOT NULL)
+GROUP BY role, zone_id

@@ -1,0 +1,10 @@
+WITH p AS (SELECT pickup_date AS d, total_revenue AS v FROM agg_daily_revenue WHERE total_revenue IS NOT NULL),
+h AS (
+    SELECT a.d, count(b.v) AS history_days, avg(b.v) AS mean, stddev_samp(b.v) AS sd
+    FROM p a JOIN p b ON b.d BETWEEN a.d - 7 AND a.d - 1
+    GROUP BY a.d
+    HAVING count(b.v) >= 2)
+SELECT a.d AS pickup_date, a.v AS value, h.mean, h.sd, h.mean - 3 * h.sd AS low, h.mean + 3 * h.sd AS high,
+       CAST(h.history_days AS BIGINT) AS history_days,
+       (a.v < h.mean - 3 * h.sd OR a.v > h.mean + 3 * h.sd) AS outside
+FROM p a JOIN h ON a.d = h.d

@@ -1,0 +1,4 @@
+SELECT CAST(count(*) AS BIGINT) AS observed, CAST(7939988 AS BIGINT) AS expected,
+       7939988 * (1 - 0.05)::DOUBLE AS low, 7939988 * (1 + 0.05)::DOUBLE AS high,
+       count(*) BETWEEN 7939988 * (1 - 0.05)::DOUBLE AND 7939988 * (1 + 0.05)::DOUBLE AS success
+FROM fct_trips

@@ -1,0 +1,18 @@
+WITH expectations AS (
+    SELECT 'trip_distance' AS column_name, 0.0::DOUBLE AS min_value, 200.0::DOUBLE AS max_value,
+           CAST(count(*) AS BIGINT) AS element_count,
+           CAST(count(*) FILTER (WHERE trip_distance IS NULL) AS BIGINT) AS missing_count,
+           CAST(count(*) FILTER (WHERE trip_distance IS NOT NULL AND NOT (trip_distance BETWEEN 0 AND 200)) AS BIGINT) AS unexpected_count
+    FROM fct_trips
+    UNION ALL
+    SELECT 'trip_duration_min', 0.0, 500.0, count(*),
+           count(*) FILTER (WHERE trip_duration_min IS NULL),
+           count(*) FILTER (WHERE trip_duration_min IS NOT NULL AND NOT (trip_duration_min BETWEEN 0 AND 500))
+    FROM fct_trips),
+expectation_rows AS (
+    SELECT column_name, min_value, max_value, element_count, missing_count, unexpected_count,
+           CASE WHEN element_count - missing_count > 0
+                THEN unexpected_count * 100.0 / (element_count - missing_count) END AS unexpected_percent,
+           unexpected_count = 0 AS success
+    FROM expectations)
+SELECT *, bool_and(success) OVER () AS suite_success FROM expectation_rows

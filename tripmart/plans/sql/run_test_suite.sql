@@ -1,0 +1,33 @@
+WITH src AS (SELECT pickup_date, CAST(count(*) AS BIGINT) AS source_count FROM fct_trips GROUP BY pickup_date),
+agg AS (SELECT pickup_date, CAST(sum(trip_count) AS BIGINT) AS agg_count FROM agg_daily_revenue GROUP BY pickup_date),
+suite_counts AS (
+    SELECT 'stg_taxi_trips' AS m, 'not_null_stg_taxi_trips_pickup_datetime' AS n, 'error' AS s, count(*) FILTER (WHERE pickup_datetime IS NULL) AS f FROM stg_taxi_trips
+    UNION ALL SELECT 'stg_taxi_trips' AS m, 'not_null_stg_taxi_trips_dropoff_datetime' AS n, 'error' AS s, count(*) FILTER (WHERE dropoff_datetime IS NULL) AS f FROM stg_taxi_trips
+    UNION ALL SELECT 'stg_taxi_trips' AS m, 'not_null_stg_taxi_trips_pickup_zone_id' AS n, 'error' AS s, count(*) FILTER (WHERE pickup_zone_id IS NULL) AS f FROM stg_taxi_trips
+    UNION ALL SELECT 'stg_taxi_trips' AS m, 'not_null_stg_taxi_trips_total_amount' AS n, 'error' AS s, count(*) FILTER (WHERE total_amount IS NULL) AS f FROM stg_taxi_trips
+    UNION ALL SELECT 'stg_taxi_zones' AS m, 'not_null_stg_taxi_zones_zone_id' AS n, 'error' AS s, count(*) FILTER (WHERE zone_id IS NULL) AS f FROM stg_taxi_zones
+    UNION ALL SELECT 'stg_taxi_zones' AS m, 'not_null_stg_taxi_zones_zone_name' AS n, 'error' AS s, count(*) FILTER (WHERE zone_name IS NULL) AS f FROM stg_taxi_zones
+    UNION ALL SELECT 'int_trips_enriched' AS m, 'not_null_int_trips_enriched_trip_duration_min' AS n, 'error' AS s, count(*) FILTER (WHERE trip_duration_min IS NULL) AS f FROM int_trips_enriched
+    UNION ALL SELECT 'dim_zones' AS m, 'not_null_dim_zones_zone_id' AS n, 'error' AS s, count(*) FILTER (WHERE zone_id IS NULL) AS f FROM dim_zones
+    UNION ALL SELECT 'dim_zones' AS m, 'not_null_dim_zones_borough' AS n, 'error' AS s, count(*) FILTER (WHERE borough IS NULL) AS f FROM dim_zones
+    UNION ALL SELECT 'fct_trips' AS m, 'not_null_fct_trips_pickup_date' AS n, 'error' AS s, count(*) FILTER (WHERE pickup_date IS NULL) AS f FROM fct_trips
+    UNION ALL SELECT 'fct_trips' AS m, 'not_null_fct_trips_pickup_zone_id' AS n, 'error' AS s, count(*) FILTER (WHERE pickup_zone_id IS NULL) AS f FROM fct_trips
+    UNION ALL SELECT 'fct_trips' AS m, 'not_null_fct_trips_dropoff_zone_id' AS n, 'error' AS s, count(*) FILTER (WHERE dropoff_zone_id IS NULL) AS f FROM fct_trips
+    UNION ALL SELECT 'fct_trips' AS m, 'not_null_fct_trips_total_amount' AS n, 'error' AS s, count(*) FILTER (WHERE total_amount IS NULL) AS f FROM fct_trips
+    UNION ALL SELECT 'fct_trips' AS m, 'not_null_fct_trips_trip_duration_min' AS n, 'error' AS s, count(*) FILTER (WHERE trip_duration_min IS NULL) AS f FROM fct_trips
+    UNION ALL SELECT 'agg_daily_revenue' AS m, 'not_null_agg_daily_revenue_pickup_date' AS n, 'error' AS s, count(*) FILTER (WHERE pickup_date IS NULL) AS f FROM agg_daily_revenue
+    UNION ALL SELECT 'agg_daily_revenue' AS m, 'not_null_agg_daily_revenue_trip_count' AS n, 'error' AS s, count(*) FILTER (WHERE trip_count IS NULL) AS f FROM agg_daily_revenue
+    UNION ALL SELECT 'agg_daily_revenue' AS m, 'not_null_agg_daily_revenue_total_revenue' AS n, 'error' AS s, count(*) FILTER (WHERE total_revenue IS NULL) AS f FROM agg_daily_revenue
+    UNION ALL SELECT 'stg_taxi_zones', 'unique_stg_taxi_zones_zone_id', 'error', count(*) FROM (SELECT zone_id FROM stg_taxi_zones WHERE zone_id IS NOT NULL GROUP BY zone_id HAVING count(*) > 1)
+    UNION ALL SELECT 'dim_zones', 'unique_dim_zones_zone_id', 'error', count(*) FROM (SELECT zone_id FROM dim_zones WHERE zone_id IS NOT NULL GROUP BY zone_id HAVING count(*) > 1)
+    UNION ALL SELECT 'agg_daily_revenue', 'unique_agg_daily_revenue_pickup_date', 'error', count(*) FROM (SELECT pickup_date FROM agg_daily_revenue WHERE pickup_date IS NOT NULL GROUP BY pickup_date HAVING count(*) > 1)
+    UNION ALL SELECT 'fct_trips', 'assert_trip_distance_plausible', 'warn', count(*) FILTER (WHERE COALESCE(trip_duration_min <= 0 OR (trip_distance > 0 AND trip_duration_min > 0 AND avg_speed_mph > 100) OR (trip_distance < 0.1 AND trip_duration_min < 1), false)) FROM fct_trips
+    UNION ALL SELECT 'int_trips_enriched', 'assert_trip_physics', 'warn', count(*) FILTER (WHERE COALESCE(avg_speed_mph > 150 OR trip_duration_min < 0, false)) FROM int_trips_enriched
+    UNION ALL SELECT 'int_trips_enriched', 'assert_daily_count_match', 'error', count(*) FILTER (WHERE COALESCE(passenger_count > 10, false)) FROM int_trips_enriched
+    UNION ALL SELECT 'agg_daily_revenue', 'assert_daily_agg_row_counts', 'error', count(*) FROM src JOIN agg USING (pickup_date) WHERE CAST(abs(source_count - agg_count) AS DOUBLE) / source_count > 0.01),
+suite AS (
+    SELECT m AS model_name, n AS test_name, s AS severity,
+           CASE WHEN f = 0 THEN 'pass' WHEN s = 'warn' THEN 'warn' ELSE 'fail' END AS status,
+           CAST(f AS BIGINT) AS failures
+    FROM suite_counts)
+SELECT * FROM suite

@@ -1,0 +1,4 @@
+SELECT payment_type, CAST(count(*) AS BIGINT) AS trips
+FROM fct_trips
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6)
+GROUP BY payment_type

@@ -1,0 +1,11 @@
+SELECT 'stg_taxi_zones' AS model_name, 'zone_id' AS column_name, CAST(count(*) AS BIGINT) AS failures,
+       CAST(COALESCE(sum(n), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT zone_id, count(*) AS n FROM stg_taxi_zones WHERE zone_id IS NOT NULL GROUP BY zone_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'dim_zones' AS model_name, 'zone_id' AS column_name, CAST(count(*) AS BIGINT) AS failures,
+       CAST(COALESCE(sum(n), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT zone_id, count(*) AS n FROM dim_zones WHERE zone_id IS NOT NULL GROUP BY zone_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'agg_daily_revenue' AS model_name, 'pickup_date' AS column_name, CAST(count(*) AS BIGINT) AS failures,
+       CAST(COALESCE(sum(n), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT pickup_date, count(*) AS n FROM agg_daily_revenue WHERE pickup_date IS NOT NULL GROUP BY pickup_date HAVING count(*) > 1)
