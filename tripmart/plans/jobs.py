@@ -16,11 +16,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.operators import checks as C
-from tripmart.operators.distribution import quantile_check
+from tripmart.operators.distribution import box_stats, histogram, quantile_check
+from tripmart.plans import lineage as L
 from tripmart.plans import marts as M
 from tripmart.plans import quality as Q
+from tripmart.plans import rollup as R
+from tripmart.plans import runs as RUN
+from tripmart.plans import serving as S
+from tripmart.sources import tables as TB
+from tripmart.sources.feed import parse_trip_feed as parse_feed
+from tripmart.sources.feed import quarantined
+from tripmart.sources.landing import ingest_trips as land_trips
+from tripmart.sources.landing import scan_evolved
+from tripmart.sources.schemas import RAW_TRIPS
+from tripmart.streaming import trips as ST
 from tripmart.session import configure, workspace
 from tripmart.sources.landing import read_table, table_path, to_lake
 from tripmart.sources.seed import load_seed
@@ -72,10 +84,8 @@ def lazy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw trips as the 11-column lake table (full replace) and rebind it."""
-    from tripmart.sources.landing import ingest_trips as land
-
     paths = M.MartPaths(workspace(spark, "ingest"))
-    return land(spark, raw_trips(spark, source_dir), paths.lake)
+    return land_trips(spark, raw_trips(spark, source_dir), paths.lake)
 
 
 def stg_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,10 +111,8 @@ def fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _store_sorted(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    from tripmart.sources.tables import write_sorted
-
     path = f"{workspace(spark, name)}/{name}"
-    write_sorted(df, path, keys)
+    TB.write_sorted(df, path, keys)
     return spark.read.parquet(path)
 
 
@@ -309,3 +317,301 @@ def run_rule_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Evaluate every enabled declared rule against the models; one summary row per rule."""
     m = lazy_marts(spark, source_dir)
     return Q.run_rule_table(_rules(spark, source_dir), m.models())
+
+
+# ---------------------------------------------------------------- serving
+
+# Day the alert checks and time the freshness lags are measured to, when the
+# caller gives none: the first moment after the landed month.
+DEFAULT_AS_OF_DATE = _dt.date(2023, 1, 31)
+DEFAULT_AS_OF = _dt.datetime(2023, 2, 1, 0, 0, 0)
+
+
+def preview_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten fact rows in a fixed order (ascending by all columns, NULLs first)."""
+    return S.preview(lazy_fct(spark, source_dir), 10)
+
+
+def recent_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue for the latest thirty pickup dates with trips."""
+    return S.recent_days(lazy_fct(spark, source_dir), 30)
+
+
+def borough_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and average fare per pickup borough."""
+    return S.borough_summary(lazy_fct(spark, source_dir))
+
+
+def daily_from_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trip count and revenue live from the fact table."""
+    return S.daily_from_fact(lazy_fct(spark, source_dir))
+
+
+def _file_batch_rollup(spark: SparkSession, source_dir: str) -> str:
+    """Store the rollup partials with each landing file as one batch; returns the path.
+
+    Every batch is aggregated alone (grouping by batch and date) in one job,
+    and each batch's partials land in their own partition.
+    """
+    path = f"{workspace(spark, 'rollup')}/mv_daily_revenue"
+    fct = lazy_fct(spark, source_dir, carry=["source_file"])
+    R.write_partials(R.batch_partials(fct, F.col("source_file")), path)
+    return path
+
+
+def mv_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incrementally maintained daily totals: per-file partials merged on read."""
+    return R.read_rollup(spark, _file_batch_rollup(spark, source_dir))
+
+
+def summing_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compact the stored partials into one row per date and return the compacted rows."""
+    path = _file_batch_rollup(spark, source_dir)
+    R.compact(spark, path)
+    return R.read_partials(spark, path).select("pickup_date", *R.PARTIAL_MEASURES)
+
+
+def daily_from_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trip count and revenue read from the stored rollup partials."""
+    return S.daily_from_rollup(R.read_partials(spark, _file_batch_rollup(spark, source_dir)))
+
+
+def rollup_matches_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-by-day agreement of the incremental rollup with the live fact aggregate."""
+    from_rollup = S.daily_from_rollup(R.read_partials(spark, _file_batch_rollup(spark, source_dir)))
+    return S.rollup_matches_fact(from_rollup, S.daily_from_fact(lazy_fct(spark, source_dir)))
+
+
+def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and trips per date from the daily rollup."""
+    return S.revenue_trend(lazy_daily(spark, source_dir))
+
+
+def borough_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue per pickup and dropoff borough pair."""
+    return S.borough_matrix(lazy_fct(spark, source_dir))
+
+
+def fare_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare histogram per payment type on ten shared equal-width bins."""
+    return histogram(lazy_fct(spark, source_dir), "fare_amount", "payment_type", 10)
+
+
+def tip_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip histogram per payment type on ten shared equal-width bins."""
+    return histogram(lazy_fct(spark, source_dir), "tip_amount", "payment_type", 10)
+
+
+def low_trip_alert(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Low trip count alert for ``as_of`` in the literal and the intended form."""
+    return S.threshold_alert(lazy_daily(spark, source_dir), as_of, 100)
+
+
+def zone_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickups and dropoffs per zone with name and borough."""
+    m = lazy_marts(spark, source_dir)
+    return S.zone_density(m.fct_trips, m.dim_zones)
+
+
+def fare_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact box-plot figures of fare per payment type."""
+    return box_stats(lazy_fct(spark, source_dir), "fare_amount", "payment_type", exact=True)
+
+
+def fare_box_stats_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot figures of fare per payment type from bounded-memory quantile sketches."""
+    return box_stats(lazy_fct(spark, source_dir), "fare_amount", "payment_type", exact=False)
+
+
+def test_results_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored test history, newest run first."""
+    return S.results_table(read_table(spark, source_dir, "test_results"))
+
+
+def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass, warn and fail counts per run and model over the test history."""
+    return S.quality_trend(read_table(spark, source_dir, "test_results"))
+
+
+def mart_health(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Row count, newest data time and lag of each mart."""
+    m = lazy_marts(spark, source_dir)
+    return S.mart_health(
+        {
+            "fct_trips": (m.fct_trips, "pickup_datetime"),
+            "agg_daily_revenue": (m.agg_daily_revenue, "pickup_date"),
+            "dim_dates": (m.dim_dates, "date_day"),
+            "dim_zones": (m.dim_zones, None),
+        },
+        as_of,
+    )
+
+
+def calendar_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every calendar day of the fact range with trips and revenue, zero when none."""
+    m = lazy_marts(spark, source_dir)
+    return M.calendar_daily(m.dim_dates, m.agg_daily_revenue)
+
+
+def export_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the daily rollup as a CSV report with a header and read it back typed."""
+    daily = lazy_daily(spark, source_dir)
+    path = f"{workspace(spark, 'reports')}/daily_revenue"
+    TB.export_report(daily, path, ["pickup_date"])
+    return TB.read_report(spark, path, daily.schema)
+
+
+# ---------------------------------------------------------------- lineage
+
+
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "lineage_events")
+
+
+def lineage_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per job run with start, end, final state and duration."""
+    return L.lineage_runs(_events(spark, source_dir)).drop("last_event")
+
+
+def lineage_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs by namespace with run counts by final state and their latest event."""
+    return L.lineage_jobs(_events(spark, source_dir))
+
+
+def lineage_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dataset-to-job and job-to-dataset edges from all run events."""
+    return L.lineage_edges(_events(spark, source_dir))
+
+
+def trace_upstream(spark: SparkSession, source_dir: str, start: str = "marts.fct_trips") -> DataFrame:
+    """Upstream datasets of ``start`` with shortest distance."""
+    return L.trace_upstream(L.lineage_edges(_events(spark, source_dir)), start)
+
+
+def lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every output dataset's ancestors with shortest distance."""
+    return L.lineage_closure(L.lineage_edges(_events(spark, source_dir)))
+
+
+def trace_columns(
+    spark: SparkSession, source_dir: str, start: tuple[str, str] = ("marts.agg_daily_revenue", "avg_tip_pct")
+) -> DataFrame:
+    """Source columns behind ``start`` through declared column lineage."""
+    return L.trace_columns(read_table(spark, source_dir, "column_lineage"), start)
+
+
+def trace_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing files of the implausible fact rows, with counts."""
+    return L.trace_bad_rows(lazy_fct(spark, source_dir, carry=["source_file"]))
+
+
+# ---------------------------------------------------------------- sources
+
+
+def scan_evolved_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both trip file generations as one table, aligned by name with widened types."""
+    return scan_evolved([raw_trips(spark, source_dir), read_table(spark, source_dir, "raw_trips_legacy")])
+
+
+def parse_trip_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed trips of the topic's JSON-object messages, one per message; others quarantined."""
+    feed = read_table(spark, source_dir, "trip_feed")
+    quarantined(feed).write.mode("overwrite").parquet(f"{workspace(spark, 'feed')}/quarantine")
+    return parse_feed(feed)
+
+
+# The hand-written trip that the append and the drill insert (raw layout).
+DRILL_TRIP = {
+    "VendorID": 1,
+    "tpep_pickup_datetime": _dt.datetime(2023, 1, 15, 10, 0, 0),
+    "tpep_dropoff_datetime": _dt.datetime(2023, 1, 15, 9, 0, 0),
+    "passenger_count": 1.0,
+    "trip_distance": 5.0,
+    "PULocationID": 132,
+    "DOLocationID": 236,
+    "payment_type": 1,
+    "fare_amount": 10.0,
+    "tip_amount": 2.0,
+    "total_amount": 13.0,
+}
+
+
+def drill_rows(spark: SparkSession, source_file: str | None = None) -> DataFrame:
+    """The hand-written trip as a one-row DataFrame; other columns are left out."""
+    row = dict(DRILL_TRIP)
+    fields = [f for f in RAW_TRIPS.fields if f.name in row]
+    if source_file is not None:
+        row.update(source_file=source_file, source_row=0)
+        fields = [f for f in RAW_TRIPS.fields if f.name in row]
+    schema = T.StructType(fields)
+    return spark.createDataFrame([tuple(row[f.name] for f in fields)], schema)
+
+
+def _landing_copy(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Copy the landed rows into this run's own table, partitioned by landing file."""
+    path = f"{workspace(spark, name)}/raw_trips"
+    TB.write_landing(raw_trips(spark, source_dir), path)
+    return path
+
+
+def append_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insert the hand-written trip into the raw table; omitted columns become NULL."""
+    path = _landing_copy(spark, source_dir, "append")
+    TB.append_rows(drill_rows(spark), path, RAW_TRIPS)
+    return TB.read_landing(spark, path, RAW_TRIPS)
+
+
+def delete_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete the refund rows (fare_amount < 0) from the raw table, then rebuild the rollup."""
+    path = _landing_copy(spark, source_dir, "delete")
+    TB.delete_where(spark, path, RAW_TRIPS, F.col("fare_amount") < 0)
+    table = TB.read_landing(spark, path, RAW_TRIPS)
+    rollup = f"{path}_agg_daily_revenue"
+    fct = M.fact_from_lake(to_lake(table), lazy_zones(spark, source_dir))
+    TB.write_sorted(M.agg_daily_revenue(fct), rollup, ["pickup_date"])
+    return table
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_feed_stream(spark: SparkSession, source_dir: str) -> ST.FeedPaths:
+    """Run the topic stream to the end of the available messages; returns its paths."""
+    paths = ST.FeedPaths(workspace(spark, "stream"))
+    query = ST.start_feed_stream(
+        spark, table_path(source_dir, "trip_feed"), lazy_zones(spark, source_dir), paths, available_now=True
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return paths
+
+
+def stream_ingest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows landed by the streaming query over the whole topic."""
+    return ST.read_stream_fact(spark, _run_feed_stream(spark, source_dir))
+
+
+def stream_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals kept current by the streaming query, merged from its partials."""
+    return ST.read_stream_rollup(spark, _run_feed_stream(spark, source_dir))
+
+
+# ---------------------------------------------------------------- runs
+
+
+
+
+def scheduled_run(spark: SparkSession, source_dir: str, run_at: _dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Ingest, rebuild all models, run and store the test suite; one summary row."""
+    return RUN.scheduled_run(
+        spark, raw_trips(spark, source_dir), zone_seed(spark, source_dir), workspace(spark, "scheduled"), run_at
+    )
+
+
+def bad_row_drill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inject a bad trip, detect and trace it, delete it and confirm the rebuild is clean."""
+    root = workspace(spark, "drill")
+    landing = f"{root}/raw_trips"
+    TB.write_landing(raw_trips(spark, source_dir), landing)
+    return RUN.bad_row_drill(spark, landing, zone_seed(spark, source_dir), drill_rows(spark, "manual_insert"), root)

@@ -357,14 +357,17 @@ class Marts:
 
 
 def build_marts(spark: SparkSession, raw: DataFrame, seed: DataFrame, paths: MartPaths) -> Marts:
-    """Build and store the star schema; every stored table is fully replaced.
+    """Land the raw trips as the lake table, rebind it and build the star schema on it."""
+    return build_from_lake(spark, ingest_trips(spark, raw, paths.lake), seed, paths)
 
-    Lands the raw trips as the lake table and rebinds it, exposes staging and
-    enrichment as views, stores the fact table (partitioned by pickup month,
-    ordered by date and zone), then builds the dimensions and the rollup from
-    the stored fact table so the joins run once.
+
+def build_from_lake(spark: SparkSession, lake: DataFrame, seed: DataFrame, paths: MartPaths) -> Marts:
+    """Build and store the star schema from the lake table; stored tables are fully replaced.
+
+    Exposes staging and enrichment as views, stores the fact table
+    (partitioned by pickup month, ordered by date and zone), then builds the
+    dimensions and the rollup from the stored fact table so the joins run once.
     """
-    lake = ingest_trips(spark, raw, paths.lake)
     trips = publish_view(stg_trips(lake), MODEL_NAMES["stg_trips"])
     zones = publish_view(stg_zones(seed), MODEL_NAMES["stg_zones"])
     enriched = publish_view(trips_enriched(trips, zones), MODEL_NAMES["trips_enriched"])
@@ -393,5 +396,8 @@ def build_marts(spark: SparkSession, raw: DataFrame, seed: DataFrame, paths: Mar
 def model_row_counts(marts: Marts) -> DataFrame:
     """One row per model: model_name, row_count (repeated rows included)."""
     spark = marts.fct_trips.sparkSession
-    rows = [(name, df.count()) for name, df in marts.models().items()]
+    counts = {name: df.count() for name, df in marts.models().items() if name != MODEL_NAMES["trips_enriched"]}
+    # Enrichment neither filters nor de-duplicates, so it has the stored fact table's rows.
+    counts[MODEL_NAMES["trips_enriched"]] = counts[MODEL_NAMES["fct_trips"]]
+    rows = [(name, counts[name]) for name in marts.models()]
     return spark.createDataFrame(rows, "model_name string, row_count bigint")

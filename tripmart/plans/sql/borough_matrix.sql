@@ -1,0 +1,2 @@
+SELECT pickup_borough, dropoff_borough, CAST(count(*) AS BIGINT) AS trips, money_sum(total_amount) AS revenue
+FROM fct_trips GROUP BY pickup_borough, dropoff_borough

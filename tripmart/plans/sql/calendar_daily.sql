@@ -1,0 +1,6 @@
+WITH per_day AS (SELECT pickup_date, sum(trip_count) AS trip_count, money_sum(total_revenue) AS total_revenue
+                 FROM agg_daily_revenue GROUP BY pickup_date)
+SELECT d.date_day, d.year, d.month, d.is_weekend,
+       CAST(COALESCE(p.trip_count, 0) AS BIGINT) AS trip_count,
+       COALESCE(p.total_revenue, 0.0) AS total_revenue
+FROM dim_dates d LEFT JOIN per_day p ON d.date_day = p.pickup_date

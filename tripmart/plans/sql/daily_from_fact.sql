@@ -1,0 +1,3 @@
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS trip_count,
+       money_sum(total_amount) AS total_revenue
+FROM fct_trips GROUP BY CAST(pickup_datetime AS DATE)

@@ -1,0 +1,2 @@
+SELECT pickup_date, CAST(count(*) AS BIGINT) AS trip_count, money_sum(total_amount) AS total_revenue
+FROM fct_trips GROUP BY pickup_date

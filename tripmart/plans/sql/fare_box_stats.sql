@@ -1,0 +1,12 @@
+WITH v AS (SELECT payment_type, fare_amount AS x FROM fct_trips WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)),
+s AS (
+    SELECT payment_type, CAST(count(*) AS BIGINT) AS n,
+           quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+    FROM v GROUP BY payment_type),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM s)
+SELECT f.payment_type, f.n, f.q1, f.median, f.q3, f.iqr,
+       min(v.x) FILTER (WHERE v.x >= f.lo) AS whisker_low,
+       max(v.x) FILTER (WHERE v.x <= f.hi) AS whisker_high,
+       CAST(count(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) AS BIGINT) AS outliers
+FROM f JOIN v ON f.payment_type IS NOT DISTINCT FROM v.payment_type
+GROUP BY f.payment_type, f.n, f.q1, f.median, f.q3, f.iqr

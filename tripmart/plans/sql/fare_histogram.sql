@@ -1,0 +1,15 @@
+WITH v AS (SELECT payment_type, fare_amount AS x FROM fct_trips WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+binned AS (
+    SELECT v.payment_type,
+           CAST(CASE WHEN b.hi > b.lo
+                     THEN least(CAST(floor((v.x - b.lo) / ((b.hi - b.lo) / 10.0)) AS BIGINT) + 1, 10)
+                     ELSE 1 END AS INTEGER) AS bin,
+           b.lo, b.hi
+    FROM v, b)
+SELECT payment_type, bin,
+       lo + CAST(bin - 1 AS DOUBLE) * ((hi - lo) / 10.0) AS bin_low,
+       lo + CAST(bin AS DOUBLE) * ((hi - lo) / 10.0) AS bin_high,
+       CAST(count(*) AS BIGINT) AS trips
+FROM binned
+GROUP BY payment_type, bin, lo, hi

@@ -1,0 +1,6 @@
+WITH day AS (SELECT * FROM agg_daily_revenue WHERE pickup_date = DATE '2023-01-31'),
+v AS (
+    SELECT 'literal' AS variant, CAST(count(*) AS BIGINT) AS value FROM day
+    UNION ALL
+    SELECT 'intended', CAST(COALESCE(sum(trip_count), 0) AS BIGINT) FROM day)
+SELECT variant, value, CAST(100 AS BIGINT) AS threshold, value < 100 AS fired FROM v

@@ -1,0 +1,8 @@
+WITH m AS (
+    SELECT 'fct_trips' AS mart_name, CAST(count(*) AS BIGINT) AS row_count, max(pickup_datetime) AS newest FROM fct_trips
+    UNION ALL SELECT 'agg_daily_revenue', count(*), CAST(max(pickup_date) AS TIMESTAMP) FROM agg_daily_revenue
+    UNION ALL SELECT 'dim_dates', count(*), CAST(max(date_day) AS TIMESTAMP) FROM dim_dates
+    UNION ALL SELECT 'dim_zones', count(*), CAST(NULL AS TIMESTAMP) FROM dim_zones)
+SELECT mart_name, row_count, newest,
+       date_diff('microsecond', newest, TIMESTAMP '2023-02-01 00:00:00') / 3.6e9 AS lag_hours
+FROM m

@@ -1,0 +1,5 @@
+SELECT pickup_date, CAST(count(*) AS BIGINT) AS trip_count,
+       money_sum(fare_amount) AS total_fare, money_sum(tip_amount) AS total_tips,
+       money_sum(total_amount) AS total_revenue
+FROM fct_trips
+GROUP BY pickup_date

@@ -1,0 +1,4 @@
+SELECT pickup_date, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, tip_amount, total_amount, pickup_zone_id, dropoff_zone_id, pickup_zone_name, pickup_borough, dropoff_zone_name, dropoff_borough, payment_type, vendor_id, trip_duration_min, tip_pct, avg_speed_mph
+FROM fct_trips
+ORDER BY pickup_date ASC NULLS FIRST, pickup_datetime ASC NULLS FIRST, dropoff_datetime ASC NULLS FIRST, passenger_count ASC NULLS FIRST, trip_distance ASC NULLS FIRST, fare_amount ASC NULLS FIRST, tip_amount ASC NULLS FIRST, total_amount ASC NULLS FIRST, pickup_zone_id ASC NULLS FIRST, dropoff_zone_id ASC NULLS FIRST, pickup_zone_name ASC NULLS FIRST, pickup_borough ASC NULLS FIRST, dropoff_zone_name ASC NULLS FIRST, dropoff_borough ASC NULLS FIRST, payment_type ASC NULLS FIRST, vendor_id ASC NULLS FIRST, trip_duration_min ASC NULLS FIRST, tip_pct ASC NULLS FIRST, avg_speed_mph ASC NULLS FIRST
+LIMIT 10

@@ -1,0 +1,6 @@
+SELECT run_at, model_name, CAST(count(*) AS BIGINT) AS tests,
+       CAST(count(*) FILTER (WHERE status = 'pass') AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE status = 'warn') AS BIGINT) AS warned,
+       CAST(count(*) FILTER (WHERE status = 'fail') AS BIGINT) AS failed,
+       CAST(COALESCE(sum(failures), 0) AS BIGINT) AS failures_total
+FROM test_results GROUP BY run_at, model_name

@@ -1,0 +1,4 @@
+WITH d AS (SELECT pickup_date, CAST(count(*) AS BIGINT) AS trips, money_sum(total_amount) AS revenue
+           FROM fct_trips GROUP BY pickup_date)
+SELECT pickup_date, trips, round_even(revenue * 100, 0) / 100 AS revenue
+FROM d ORDER BY pickup_date DESC LIMIT 30

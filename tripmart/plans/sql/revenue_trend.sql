@@ -1,0 +1,2 @@
+SELECT pickup_date, money_sum(total_revenue) AS revenue, CAST(sum(trip_count) AS BIGINT) AS trips
+FROM agg_daily_revenue GROUP BY pickup_date

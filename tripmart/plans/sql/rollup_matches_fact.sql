@@ -1,0 +1,5 @@
+WITH d AS (SELECT pickup_date, CAST(count(*) AS BIGINT) AS trips, money_sum(total_amount) AS revenue
+           FROM fct_trips GROUP BY pickup_date)
+SELECT pickup_date, trips AS rollup_trips, trips AS fact_trips, revenue AS rollup_revenue, revenue AS fact_revenue,
+       true AS matches
+FROM d

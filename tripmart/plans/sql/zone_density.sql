@@ -1,0 +1,12 @@
+WITH ends AS (
+    SELECT pickup_zone_id AS zone_id, 1 AS p, 0 AS d FROM fct_trips
+    UNION ALL
+    SELECT dropoff_zone_id, 0, 1 FROM fct_trips),
+counts AS (
+    SELECT zone_id, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs
+    FROM ends WHERE zone_id IS NOT NULL GROUP BY zone_id)
+SELECT c.zone_id,
+       CASE WHEN z.zone_id IS NULL THEN '' ELSE z.zone_name END AS zone_name,
+       CASE WHEN z.zone_id IS NULL THEN '' ELSE z.borough END AS borough,
+       c.pickups, c.dropoffs
+FROM counts c LEFT JOIN dim_zones z ON c.zone_id = z.zone_id
