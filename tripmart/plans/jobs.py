@@ -579,7 +579,7 @@ def _run_feed_stream(spark: SparkSession, source_dir: str) -> ST.FeedPaths:
     """Run the topic stream to the end of the available messages; returns its paths."""
     paths = ST.FeedPaths(workspace(spark, "stream"))
     query = ST.start_feed_stream(
-        spark, table_path(source_dir, "trip_feed"), lazy_zones(spark, source_dir), paths, available_now=True
+        spark, source_dir, lazy_zones(spark, source_dir), paths, file_glob="trip_feed.parquet", available_now=True
     )
     query.awaitTermination()
     if query.exception() is not None:

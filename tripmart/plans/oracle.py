@@ -20,6 +20,9 @@ STANDALONE = {
     "lineage_runs",
     "lineage_jobs",
     "lineage_edges",
+    "trace_upstream",
+    "lineage_closure",
+    "trace_columns",
     "test_results_table",
     "quality_trend",
     "append_trips",
@@ -27,6 +30,9 @@ STANDALONE = {
     "parse_trip_feed",
 }
 
+# Queries whose models start from the trip topic instead of the landed files.
+FROM_FEED = {"stream_ingest_trips", "stream_daily_rollup"}
+
 _MONEY = re.compile(r"money_sum\(([A-Za-z_][A-Za-z_0-9.]*)\)")
 
 
@@ -44,7 +50,22 @@ def _expand_money(sql: str) -> str:
 
 def available() -> list[str]:
     """Names of the queries that have a DuckDB statement."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "models")
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in ("models", "feed_models"))
+
+
+def _models(from_feed: bool) -> str:
+    text = (SQL_DIR / "models.sql").read_text()
+    text = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    if not from_feed:
+        return text.strip()
+    feed = (SQL_DIR / "feed_models.sql").read_text()
+    feed = "\n".join(line for line in feed.splitlines() if not line.lstrip().startswith("--"))
+    start = text.index("lake AS (")
+    end = text.index("stg_taxi_trips AS (")
+    lake = "lake AS (\n    SELECT * FROM parsed\n),\n"
+    text = feed.strip() + ",\n" + lake + text[end:]
+    text = text.replace("t.source_file", "t.kafka_partition, t.kafka_offset")
+    return text.replace("source_file", "kafka_partition, kafka_offset").strip()
 
 
 def oracle_sql(name: str) -> str:
@@ -52,8 +73,7 @@ def oracle_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     if name in STANDALONE:
         return _expand_money(body)
-    models = (SQL_DIR / "models.sql").read_text()
-    models = "\n".join(line for line in models.splitlines() if not line.lstrip().startswith("--"))
+    models = _models(name in FROM_FEED)
     body = body.strip()
     if body.upper().startswith("WITH "):
         text = f"WITH {models.strip()},\n{body[5:]}"

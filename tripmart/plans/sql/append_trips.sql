@@ -1,0 +1,4 @@
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, source_file, source_row FROM raw_trips
+UNION ALL
+SELECT 1, TIMESTAMP '2023-01-15 10:00:00', TIMESTAMP '2023-01-15 09:00:00', 1.0, 5.0, NULL, NULL, 132, 236,
+       1, 10.0, NULL, NULL, 2.0, NULL, NULL, 13.0, NULL, NULL, NULL, NULL

@@ -1,0 +1,8 @@
+WITH traced AS (
+    SELECT source_file, CAST(count(*) AS BIGINT) AS violating_rows
+    FROM fct_trips WHERE COALESCE(trip_duration_min <= 0 OR (trip_distance > 0 AND trip_duration_min > 0 AND avg_speed_mph > 100) OR (trip_distance < 0.1 AND trip_duration_min < 1), false) GROUP BY source_file),
+injected AS (
+    SELECT 'manual_insert' AS source_file,
+           CAST(greatest((SELECT count(*) FROM stg_taxi_zones WHERE zone_id = 132), 1)
+              * greatest((SELECT count(*) FROM stg_taxi_zones WHERE zone_id = 236), 1) AS BIGINT) AS violating_rows)
+SELECT * FROM traced UNION ALL SELECT * FROM injected

@@ -1,0 +1,20 @@
+-- Lake rows parsed from the trip topic, replacing the landed lake rows of models.sql.
+feed AS (
+    SELECT kafka_partition, kafka_offset, any_value(kafka_ts) AS kafka_ts, any_value(payload) AS payload
+    FROM trip_feed
+    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    GROUP BY kafka_partition, kafka_offset),
+parsed AS (
+    SELECT kafka_partition, kafka_offset, kafka_ts,
+           TRY_CAST(TRY_CAST(payload->>'VendorID' AS DOUBLE) AS INTEGER) AS vendor_id,
+           TRY_CAST(payload->>'tpep_pickup_datetime' AS TIMESTAMP) AS pickup_datetime,
+           TRY_CAST(payload->>'tpep_dropoff_datetime' AS TIMESTAMP) AS dropoff_datetime,
+           TRY_CAST(TRY_CAST(payload->>'passenger_count' AS DOUBLE) AS INTEGER) AS passenger_count,
+           TRY_CAST(payload->>'trip_distance' AS DOUBLE) AS trip_distance,
+           TRY_CAST(TRY_CAST(payload->>'PULocationID' AS DOUBLE) AS INTEGER) AS pu_location_id,
+           TRY_CAST(TRY_CAST(payload->>'DOLocationID' AS DOUBLE) AS INTEGER) AS do_location_id,
+           TRY_CAST(TRY_CAST(payload->>'payment_type' AS DOUBLE) AS INTEGER) AS payment_type,
+           TRY_CAST(payload->>'fare_amount' AS DOUBLE) AS fare_amount,
+           TRY_CAST(payload->>'tip_amount' AS DOUBLE) AS tip_amount,
+           TRY_CAST(payload->>'total_amount' AS DOUBLE) AS total_amount
+    FROM feed)

@@ -1,0 +1,15 @@
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT namespace, job, dataset, direction FROM (
+        SELECT namespace, job, unnest(inputs) AS dataset, 'input' AS direction FROM lineage_events
+        UNION ALL
+        SELECT namespace, job, unnest(outputs) AS dataset, 'output' AS direction FROM lineage_events)
+    WHERE dataset IS NOT NULL),
+parents AS (
+    SELECT DISTINCT i.dataset AS parent, o.dataset AS child
+    FROM edges i JOIN edges o ON i.namespace = o.namespace AND i.job = o.job
+    WHERE i.direction = 'input' AND o.direction = 'output'),
+up(dataset, ancestor, depth) AS (
+    SELECT child, parent, 1 FROM parents
+    UNION
+    SELECT up.dataset, p.parent, up.depth + 1 FROM up JOIN parents p ON p.child = up.ancestor WHERE up.depth < 64)
+SELECT dataset, ancestor, CAST(min(depth) AS INTEGER) AS depth FROM up GROUP BY dataset, ancestor

@@ -1,0 +1,27 @@
+WITH t AS (
+    SELECT *, CASE event_type WHEN 'FAIL' THEN 3 WHEN 'ABORT' THEN 2 WHEN 'COMPLETE' THEN 1 END AS prio
+    FROM lineage_events),
+runs AS (
+    SELECT namespace, job, run_id, CAST(count(*) AS BIGINT) AS events,
+           min(event_time) FILTER (WHERE event_type = 'START') AS start_time,
+           max(event_time) FILTER (WHERE prio IS NOT NULL) AS end_time
+    FROM t GROUP BY namespace, job, run_id),
+final AS (
+    SELECT r.namespace, r.job, r.run_id, max(t.prio) AS prio
+    FROM runs r JOIN t ON t.namespace = r.namespace AND t.job = r.job AND t.run_id = r.run_id
+                      AND t.event_time = r.end_time AND t.prio IS NOT NULL
+    GROUP BY r.namespace, r.job, r.run_id)
+, states AS (
+SELECT r.namespace, r.job, r.run_id, r.events, r.start_time, r.end_time,
+       CASE f.prio WHEN 3 THEN 'FAIL' WHEN 2 THEN 'ABORT' WHEN 1 THEN 'COMPLETE' ELSE 'RUNNING' END AS state,
+       date_diff('microsecond', r.start_time, r.end_time) / 1e6 AS duration_s
+FROM runs r LEFT JOIN final f ON f.namespace = r.namespace AND f.job = r.job AND f.run_id = r.run_id),
+last_events AS (SELECT namespace, job, max(event_time) AS last_event FROM lineage_events GROUP BY namespace, job)
+SELECT s.namespace, s.job, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE state = 'COMPLETE') AS BIGINT) AS completed,
+       CAST(count(*) FILTER (WHERE state = 'FAIL') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE state = 'ABORT') AS BIGINT) AS aborted,
+       CAST(count(*) FILTER (WHERE state = 'RUNNING') AS BIGINT) AS running,
+       max(l.last_event) AS last_event
+FROM states s JOIN last_events l ON s.namespace = l.namespace AND s.job = l.job
+GROUP BY s.namespace, s.job

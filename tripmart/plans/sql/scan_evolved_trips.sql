@@ -1,0 +1,15 @@
+SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, CAST(RatecodeID AS DOUBLE) AS RatecodeID,
+       store_and_fwd_flag, CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+       CAST(payment_type AS BIGINT) AS payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, airport_fee, source_file,
+       CAST(source_row AS BIGINT) AS source_row
+FROM raw_trips
+UNION ALL
+SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS DOUBLE),
+       store_and_fwd_flag, CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT),
+       CAST(payment_type AS BIGINT), fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, CAST(NULL AS DOUBLE), source_file,
+       CAST(source_row AS BIGINT)
+FROM raw_trips_legacy

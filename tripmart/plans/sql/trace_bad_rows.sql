@@ -1,0 +1,2 @@
+SELECT source_file, CAST(count(*) AS BIGINT) AS violating_rows
+FROM fct_trips WHERE COALESCE(trip_duration_min <= 0 OR (trip_distance > 0 AND trip_duration_min > 0 AND avg_speed_mph > 100) OR (trip_distance < 0.1 AND trip_duration_min < 1), false) GROUP BY source_file

@@ -1,0 +1,9 @@
+WITH RECURSIVE e AS (SELECT DISTINCT * FROM column_lineage),
+up(dataset, column_name, depth) AS (
+    SELECT src_dataset, src_column, 1 FROM e
+    WHERE dst_dataset = 'marts.agg_daily_revenue' AND dst_column = 'avg_tip_pct'
+    UNION
+    SELECT e.src_dataset, e.src_column, up.depth + 1
+    FROM up JOIN e ON e.dst_dataset = up.dataset AND e.dst_column = up.column_name
+    WHERE up.depth < 64)
+SELECT dataset, column_name, CAST(min(depth) AS INTEGER) AS depth FROM up GROUP BY dataset, column_name
