@@ -377,8 +377,13 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
     active = normalized_rules(rules).filter(F.col("enabled")).collect()
     row_rules: dict[str, list[RowRule]] = {}
     keyed: list[DataFrame] = []
+    invalid: list[str] = []
     for r in active:
         key = str(r["rule_id"])
+        problem = rule_problem(r, models)
+        if problem:
+            invalid.append(key)
+            continue
         kind, model, column, p = r["rule_type"], r["model_name"], r["column_name"], _params(r["params"])
         df = models[model]
         if kind == "not_null":
@@ -456,6 +461,18 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
         evaluate_row_rules(models[m], rs).withColumn("observed_value", F.lit(None).cast("double"))
         for m, rs in row_rules.items()
     ]
+    if invalid:
+        keyed.append(
+            spark.createDataFrame(
+                [(k,) for k in invalid], "rule_key string"
+            ).select(
+                "rule_key",
+                F.lit(None).cast("long").alias("failures"),
+                F.lit(None).cast("long").alias("element_count"),
+                F.lit(None).cast("long").alias("missing_count"),
+                F.lit(None).cast("double").alias("observed_value"),
+            )
+        )
     results = None
     for p in [*parts, *keyed]:
         results = p if results is None else results.unionByName(p)
@@ -469,7 +486,10 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
     if results is None:
         return spark.createDataFrame([], RULE_SUMMARY)
     nonnull = F.col("element_count") - F.coalesce(F.col("missing_count"), F.lit(0))
-    return _with_status(results.join(F.broadcast(meta), "rule_key")).select(
+    status = F.when(F.col("rule_key").isin(invalid), F.lit("invalid")).otherwise(
+        C.status_of(F.col("failures"), F.col("severity"))
+    )
+    return results.join(F.broadcast(meta), "rule_key").withColumn("status", status).select(
         "rule_id", "model_name", "test_name", "rule_type", "column_name", "severity", "status",
         "failures", "element_count", "missing_count",
         F.when(nonnull > 0, F.col("failures") * F.lit(100.0) / nonnull).alias("unexpected_percent"),
@@ -477,6 +497,54 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+# Rule types that name one column of their model, and the params each type needs.
+_COLUMN_RULES = {"not_null", "unique", "between", "accepted_values", "pair_greater", "relationships",
+                 "quantiles", "rolling_bounds", "reconcile"}
+_REQUIRED_PARAMS = {
+    "expression": ["violation"],
+    "between": ["min_value", "max_value"],
+    "accepted_values": ["values"],
+    "pair_greater": ["other"],
+    "relationships": ["to", "field"],
+    "quantiles": ["quantiles", "ranges"],
+    "row_count": ["expected"],
+    "reconcile": ["source", "key"],
+}
+
+
+def rule_problem(rule, models: Mapping[str, DataFrame]) -> str | None:
+    """Why a declared rule cannot be evaluated, or None when it can.
+
+    A misdeclared rule (unknown model or type, missing column or parameter)
+    is reported as 'invalid' instead of failing the whole run.
+    """
+    kind, model, column = rule["rule_type"], rule["model_name"], rule["column_name"]
+    if model not in models:
+        return f"unknown model {model!r}"
+    known = _COLUMN_RULES | {"expression", "row_count", "compound_unique"}
+    if kind not in known:
+        return f"unknown rule type {kind!r}"
+    try:
+        params = _params(rule["params"])
+    except ValueError:
+        return "params are not JSON"
+    missing = [k for k in _REQUIRED_PARAMS.get(kind, []) if k not in params]
+    if missing:
+        return f"missing params {missing}"
+    cols = set(models[model].columns)
+    if kind in _COLUMN_RULES and (column is None or column not in cols):
+        return f"unknown column {column!r}"
+    if kind == "compound_unique" and (column is None or any(c.strip() not in cols for c in column.split(","))):
+        return f"unknown columns {column!r}"
+    if kind == "pair_greater" and params["other"] not in cols:
+        return f"unknown column {params['other']!r}"
+    if kind == "relationships" and params["to"] not in models:
+        return f"unknown model {params['to']!r}"
+    if kind == "reconcile" and params["source"] not in models:
+        return f"unknown model {params['source']!r}"
+    return None
+
+
 def quantile_rule(rules: DataFrame) -> tuple[list[float], list[list[float]]]:
     """Quantiles and ranges of the declared 'quantiles' rule."""
     row = (
