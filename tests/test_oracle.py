@@ -1,0 +1,32 @@
+"""Every query with a DuckDB statement returns exactly what the statement returns.
+
+Runs each job on the smallest scale and on the odd tables (NULLs, repeated
+rows and repeated keys) and compares the rows as multisets, doubles to ten
+significant digits, and the column names in order.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import duck_rows, same_rows
+from tripmart.plans import jobs, oracle
+
+NAMES = oracle.available()
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_query_matches_oracle(spark, request, which, name):
+    source_dir = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, source_dir)
+    rows = df.collect()
+    cols, expected = duck_rows(source_dir, oracle.oracle_sql(name))
+    assert df.columns == cols
+    ok, diff = same_rows(rows, expected)
+    assert ok, diff
+
+
+def test_every_oracle_has_a_job():
+    missing = [n for n in NAMES if not hasattr(jobs, n)]
+    assert not missing
