@@ -111,8 +111,9 @@ def fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _store_sorted(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Store a table bounded to one row per zone or per day, sorted by ``keys``."""
     path = f"{workspace(spark, name)}/{name}"
-    TB.write_sorted(df, path, keys)
+    TB.write_sorted(df, path, keys, bounded=True)
     return spark.read.parquet(path)
 
 
@@ -568,7 +569,7 @@ def delete_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     table = TB.read_landing(spark, path, RAW_TRIPS)
     rollup = f"{path}_agg_daily_revenue"
     fct = M.fact_from_lake(to_lake(table), lazy_zones(spark, source_dir))
-    TB.write_sorted(M.agg_daily_revenue(fct), rollup, ["pickup_date"])
+    TB.write_sorted(M.agg_daily_revenue(fct), rollup, ["pickup_date"], bounded=True)
     return table
 
 

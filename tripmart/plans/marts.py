@@ -374,9 +374,10 @@ def build_from_lake(spark: SparkSession, lake: DataFrame, seed: DataFrame, paths
     write_fct(fct_trips(enriched), paths.fct)
     spark.catalog.refreshByPath(paths.fct)
     fct = publish_view(read_fct(spark, paths.fct), MODEL_NAMES["fct_trips"])
-    write_sorted(dim_zones(zones), paths.dim_zones, ["zone_id"])
-    write_sorted(dim_dates(fct), paths.dim_dates, ["date_day"])
-    write_sorted(agg_daily_revenue(fct), paths.agg_daily_revenue, ["pickup_date"])
+    # The dimensions and the rollup have one row per zone or per day: bounded tables.
+    write_sorted(dim_zones(zones), paths.dim_zones, ["zone_id"], bounded=True)
+    write_sorted(dim_dates(fct), paths.dim_dates, ["date_day"], bounded=True)
+    write_sorted(agg_daily_revenue(fct), paths.agg_daily_revenue, ["pickup_date"], bounded=True)
     for p in (paths.dim_zones, paths.dim_dates, paths.agg_daily_revenue):
         spark.catalog.refreshByPath(p)
     return Marts(

@@ -154,7 +154,7 @@ def _with_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", C.status_of(F.col("failures"), F.col("severity")))
 
 
-def run_test_suite(models: Mapping[str, DataFrame]) -> DataFrame:
+def run_test_suite(models: Mapping[str, DataFrame], share_fact_scan: bool = True) -> DataFrame:
     """The 24 default tests over the models; one outcome row per test.
 
     Output ``model_name, test_name, severity, status, failures``. The 17
@@ -164,14 +164,20 @@ def run_test_suite(models: Mapping[str, DataFrame]) -> DataFrame:
     """
     spark = next(iter(models.values())).sparkSession
     row_rules: dict[str, list[RowRule]] = {m: [] for m in models}
+    # Enrichment neither filters nor de-duplicates and the fact table only adds
+    # the pickup date, so the enriched model's row rules are decided in the
+    # same scan as the fact table's, without running the zone joins again.
+    scan_of = dict(zip(models, models))
+    if share_fact_scan and "fct_trips" in models and "int_trips_enriched" in models:
+        scan_of["int_trips_enriched"] = "fct_trips"
     meta: dict[str, tuple[str, str, str]] = {}
     for model, cols in NOT_NULL.items():
         for c in cols:
             name = f"not_null_{model}_{c}"
-            row_rules[model].append(RowRule(name, F.count_if(F.col(c).isNull())))
+            row_rules[scan_of[model]].append(RowRule(name, F.count_if(F.col(c).isNull())))
             meta[name] = (model, name, "error")
     for name, model, severity, predicate in SINGULAR:
-        row_rules[model].append(RowRule(name, C.count_violations(models[model], predicate)))
+        row_rules[scan_of[model]].append(RowRule(name, C.count_violations(models[model], predicate)))
         meta[name] = (model, name, severity)
     parts = []
     for model, rules in row_rules.items():

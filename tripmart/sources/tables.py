@@ -19,18 +19,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], bounded: bool = False) -> None:
     """Rebuild a table at ``path`` ordered by ``keys`` (full replace).
 
     A global sort range-partitions on the keys, so files hold disjoint,
     ordered key ranges and Parquet min/max statistics can skip row groups.
+    ``bounded=True`` is for tables whose size has a fixed bound (one row per
+    zone of the seed, or per calendar day): they are sorted and written by
+    one task as one file, which skips the sampling pass of a range sort.
     """
-    (
-        df.orderBy(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .parquet(path)
-    )
+    ordered = df.coalesce(1).sortWithinPartitions(*keys) if bounded else df.orderBy(*keys)
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def write_partitioned(
