@@ -30,14 +30,20 @@ def preview(fct: DataFrame, n: int = 10) -> DataFrame:
 
 def daily_from_fact(fct: DataFrame) -> DataFrame:
     """Daily trip count and exact revenue, live from the fact table."""
-    return fct.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trip_count"), exact_money_sum("total_amount").alias("total_revenue")
+    return (
+        fct.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
+        .agg(F.count(F.lit(1)).alias("trip_count"), exact_money_sum("total_amount").alias("total_revenue"))
+        .orderBy("pickup_date")
     )
 
 
 def daily_from_rollup(partials: DataFrame) -> DataFrame:
     """Daily trip count and revenue from the stored rollup partials, merged by date."""
-    return summing_merge(partials, ["pickup_date"]).select("pickup_date", "trip_count", "total_revenue")
+    return (
+        summing_merge(partials, ["pickup_date"])
+        .select("pickup_date", "trip_count", "total_revenue")
+        .orderBy("pickup_date")
+    )
 
 
 def recent_days(fct: DataFrame, n: int = 30) -> DataFrame:
@@ -51,16 +57,20 @@ def recent_days(fct: DataFrame, n: int = 30) -> DataFrame:
 
 
 def borough_summary(fct: DataFrame) -> DataFrame:
-    """Trips and average fare (2 decimals, half to even) per pickup borough as stored."""
-    return fct.groupBy("pickup_borough").agg(
-        F.count(F.lit(1)).alias("trips"), round_half_even(F.avg("fare_amount"), 2).alias("avg_fare")
+    """Trips and average fare (2 decimals, half to even) per pickup borough as stored, busiest first."""
+    return (
+        fct.groupBy("pickup_borough")
+        .agg(F.count(F.lit(1)).alias("trips"), round_half_even(F.avg("fare_amount"), 2).alias("avg_fare"))
+        .orderBy(F.col("trips").desc(), "pickup_borough")
     )
 
 
 def revenue_trend(daily: DataFrame) -> DataFrame:
     """Revenue and trips per date from the daily rollup (several rows of a date are added)."""
-    return daily.groupBy("pickup_date").agg(
-        exact_money_sum("total_revenue").alias("revenue"), F.sum("trip_count").cast("long").alias("trips")
+    return (
+        daily.groupBy("pickup_date")
+        .agg(exact_money_sum("total_revenue").alias("revenue"), F.sum("trip_count").cast("long").alias("trips"))
+        .orderBy("pickup_date")
     )
 
 
