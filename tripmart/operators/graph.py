@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import shared_dir
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -75,6 +77,7 @@ def reach(starts: DataFrame, step: Step, node: Sequence[str], max_depth: int | N
     Output ``o_*, n_*, depth``. A start appears in its own result only when
     it lies on a cycle, at the length of its shortest cycle.
     """
+    shared_dir(starts.sparkSession)
     keys = [c for c in starts.columns if c.startswith("o_")] + [f"n_{k}" for k in node]
     frontier = step(starts).dropDuplicates(keys).withColumn("depth", F.lit(1)).checkpoint(eager=True)
     reached = frontier

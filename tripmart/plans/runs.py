@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.plans import lineage as L
 from tripmart.plans import marts as M
 from tripmart.plans import quality as Q
+from tripmart.session import shared_dir
 from tripmart.sources import tables as TB
 from tripmart.sources.landing import ingest_trips, to_lake
 from tripmart.sources.schemas import LINEAGE_EVENTS, RAW_TRIPS
@@ -96,6 +97,7 @@ def bad_row_drill(
     rows and how many. Raises if the rebuild after the delete differs from a
     build of the table as it was before the insert.
     """
+    shared_dir(spark)
     before = TB.read_landing(spark, landing, RAW_TRIPS)
     expected = M.agg_daily_revenue(M.fact_from_lake(to_lake(before), M.stg_zones(seed))).checkpoint(eager=True)
     names = [r[0] for r in bad_rows.select("source_file").distinct().collect()]

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.session import shared_dir
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model by name without storing it; returns ``df`` unchanged."""
@@ -124,6 +126,7 @@ def delete_where(
     partition either old or new. A partition whose rows are all deleted is
     overwritten with an empty file. Returns the number of rewritten partitions.
     """
+    shared_dir(spark)
     table = read_landing(spark, path, schema)
     hit = F.coalesce(condition, F.lit(False))
     affected = (
