@@ -73,17 +73,14 @@ def scheduled_run(
     with events.job("run_test_suite", MART_DATASETS, [HISTORY_DATASET]):
         Q.store_results(Q.run_test_suite(marts.models()), history, run_at)
     stored = Q.read_history(spark, history).filter(F.col("run_at") == F.lit(run_at.replace(microsecond=0)))
-    verdict = Q.suite_verdict(stored)
-    counts = spark.createDataFrame(
-        [(lake.count(), marts.fct_trips.count())], "lake_rows bigint, fact_rows bigint"
+    return Q.suite_verdict(stored).select(
+        lake.agg(F.count(F.lit(1))).scalar().alias("lake_rows"),
+        marts.fct_trips.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
+        "passed",
+        "warned",
+        "failed",
+        "success",
     )
-    return _attach(counts, verdict)
-
-
-def _attach(left: DataFrame, one_row: DataFrame) -> DataFrame:
-    key = "__one"
-    joined = left.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-    return joined.select("lake_rows", "fact_rows", "passed", "warned", "failed", "success")
 
 
 def bad_row_drill(
