@@ -108,3 +108,18 @@ def test_daily_rollup_rounds_half_even(spark):
     assert r.total_fare == 30.0 and r.total_tips == 4.0 and r.total_revenue == 39.0
     assert r.avg_tip_pct == 20.0
     assert r.avg_trip_duration_min == 10.0
+
+
+def test_stored_build_reads_back_the_same_models(spark, sf0001, scratch_dir):
+    from tripmart.plans import jobs
+
+    paths = M.MartPaths(scratch_dir)
+    built = M.build_marts(spark, jobs.raw_trips(spark, sf0001), jobs.zone_seed(spark, sf0001), paths)
+    stored = M.read_marts(spark, paths, jobs.zone_seed(spark, sf0001))
+    for name, df in built.models().items():
+        assert df.count() == stored.models()[name].count(), name
+    assert sorted(map(tuple, stored.agg_daily_revenue.collect())) == sorted(
+        map(tuple, jobs.lazy_daily(spark, sf0001).collect())
+    )
+    files = stored.fct_trips.inputFiles()
+    assert all("/pickup_month=" in f for f in files)

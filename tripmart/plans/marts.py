@@ -28,6 +28,7 @@ from tripmart.functions import (
 )
 from tripmart.operators.joins import lookup_roles
 from tripmart.sources.landing import ingest_trips
+from tripmart.sources.schemas import LAKE_TRIPS
 from tripmart.sources.tables import publish_view, write_partitioned, write_sorted
 
 STG_TRIPS_COLUMNS = [
@@ -394,6 +395,27 @@ def build_from_lake(spark: SparkSession, lake: DataFrame, seed: DataFrame, paths
     )
 
 
+def read_marts(spark: SparkSession, paths: MartPaths, seed: DataFrame) -> Marts:
+    """The models of a stored build: stored marts, and views over the stored lake table.
+
+    Queries over these read the stored tables instead of rebuilding the
+    fact table from landed files.
+    """
+    lake = spark.read.schema(LAKE_TRIPS).parquet(paths.lake)
+    trips = stg_trips(lake)
+    zones = stg_zones(seed)
+    return Marts(
+        lake=lake,
+        stg_trips=trips,
+        stg_zones=zones,
+        trips_enriched=trips_enriched(trips, zones),
+        fct_trips=read_fct(spark, paths.fct),
+        dim_zones=spark.read.parquet(paths.dim_zones),
+        dim_dates=spark.read.parquet(paths.dim_dates),
+        agg_daily_revenue=spark.read.parquet(paths.agg_daily_revenue),
+    )
+
+
 def model_row_counts(marts: Marts) -> DataFrame:
     """One row per model: model_name, row_count (repeated rows included)."""
     spark = marts.fct_trips.sparkSession

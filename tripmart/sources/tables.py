@@ -27,10 +27,12 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], bounded: bool =
     A global sort range-partitions on the keys, so files hold disjoint,
     ordered key ranges and Parquet min/max statistics can skip row groups.
     ``bounded=True`` is for tables whose size has a fixed bound (one row per
-    zone of the seed, or per calendar day): they are sorted and written by
-    one task as one file, which skips the sampling pass of a range sort.
+    zone of the seed, or per calendar day): their finished rows are moved to
+    one task and written sorted as one file, which skips the sampling pass of
+    a range sort. (A shuffle, not ``coalesce(1)``, so the aggregation that
+    produces the rows keeps all of its tasks.)
     """
-    ordered = df.coalesce(1).sortWithinPartitions(*keys) if bounded else df.orderBy(*keys)
+    ordered = df.repartition(1).sortWithinPartitions(*keys) if bounded else df.orderBy(*keys)
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
