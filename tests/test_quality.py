@@ -142,3 +142,17 @@ def test_declared_rules_engine(spark):
     assert out[8].failures == 0
     custom = {r.rule_id: r for r in Q.custom_rule_check(rules, {"fct_trips": fct}).collect()}
     assert set(custom) == {2} and custom[2].failures == 1 and custom[2].status == "warn"
+
+
+def test_custom_rules_as_predicate_text_column_or_function(spark):
+    df = spark.createDataFrame([(1, 5), (2, 50), (3, None), (4, 60)], "id int, v int")
+    assert C.check_custom(df, "v > 10", "warn").first().status == "warn"
+    assert C.check_custom(df, F.col("v") > 100).first().status == "pass"
+
+    def top_heavy(d):
+        # Rows whose value is above the table's mean: needs an aggregate, not a row predicate.
+        mean = d.agg(F.avg("v")).scalar()
+        return d.filter(F.col("v") > mean)
+
+    out = C.check_custom(df, top_heavy, "error", "above_mean").first()
+    assert (out.test_name, out.failures, out.status) == ("above_mean", 2, "fail")

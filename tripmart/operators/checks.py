@@ -7,7 +7,7 @@ the driver. Checks take table and column names as arguments.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,16 +96,42 @@ def unexpected_values(df: DataFrame, column: str, accepted: Sequence, count_name
     )
 
 
-def violations(df: DataFrame, predicate: Column | str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows where ``predicate`` is true (NULL counts as false), projected to ``columns``.
+def violations(
+    df: DataFrame,
+    predicate: Column | str | Callable[[DataFrame], DataFrame],
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rows that break a rule, projected to ``columns``; none means the rule passes.
 
-    ``predicate`` may be a Column or SQL text over the columns of ``df``.
+    ``predicate`` is a Column or SQL text over the columns of ``df`` (rows
+    where it is true; NULL counts as false), or a ``DataFrame -> DataFrame``
+    function returning the violating rows itself, for rules that need joins
+    or aggregates.
     """
-    pred = F.expr(predicate) if isinstance(predicate, str) else predicate
-    out = df.filter(F.coalesce(pred, F.lit(False)))
+    if callable(predicate) and not isinstance(predicate, Column):
+        out = df.transform(predicate)
+    else:
+        pred = F.expr(predicate) if isinstance(predicate, str) else predicate
+        out = df.filter(F.coalesce(pred, F.lit(False)))
     return out.select(*columns) if columns else out
 
 
+def check_custom(
+    df: DataFrame,
+    rule: Column | str | Callable[[DataFrame], DataFrame],
+    severity: str = "error",
+    name: str = "custom",
+) -> DataFrame:
+    """One outcome row for a user's rule: ``test_name, severity, status, failures``."""
+    failures = violations(df, rule).agg(F.count(F.lit(1)).alias("failures"))
+    return failures.select(
+        F.lit(name).alias("test_name"),
+        F.lit(severity).alias("severity"),
+        status_of(F.col("failures"), F.lit(severity)).alias("status"),
+        "failures",
+    )
+
+
 def count_violations(df: DataFrame, predicate: Column | str) -> Column:
     """Aggregate expression: number of rows of ``df`` where ``predicate`` is true."""
     pred = F.expr(predicate) if isinstance(predicate, str) else predicate
