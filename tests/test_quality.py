@@ -156,3 +156,16 @@ def test_custom_rules_as_predicate_text_column_or_function(spark):
 
     out = C.check_custom(df, top_heavy, "error", "above_mean").first()
     assert (out.test_name, out.failures, out.status) == ("above_mean", 2, "fail")
+
+
+def test_wide_borough_matrix_equals_long_form(spark, odd):
+    from tripmart.plans import jobs
+
+    wide = jobs.borough_matrix_wide(spark, odd)
+    long = {(r.pickup_borough, r.dropoff_borough): r.trips for r in jobs.borough_matrix(spark, odd).collect()}
+    cols = [c for c in wide.columns if c != "pickup_borough"]
+    for row in wide.collect():
+        for c in cols:
+            key = (row.pickup_borough, "" if c == "unmatched" else c)
+            assert row[c] == long.get(key, 0)
+    assert sum(long.values()) == sum(sum(r[c] for c in cols) for r in wide.collect())

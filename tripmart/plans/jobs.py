@@ -403,6 +403,20 @@ def tip_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return histogram(lazy_fct(spark, source_dir), "tip_amount", "payment_type", 10)
 
 
+def borough_matrix_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per pickup borough with one column per dropoff borough of the zone seed."""
+    m = lazy_marts(spark, source_dir)
+    boroughs = sorted(
+        r[0] for r in m.dim_zones.select("borough").distinct().collect() if r[0] is not None
+    )
+    return S.borough_matrix_wide(m.fct_trips, boroughs)
+
+
+def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Topic messages set aside because they are not JSON objects, one per partition and offset."""
+    return quarantined(read_table(spark, source_dir, "trip_feed"))
+
+
 def low_trip_alert(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     """Low trip count alert for ``as_of`` in the literal and the intended form."""
     return S.threshold_alert(lazy_daily(spark, source_dir), as_of, 100)

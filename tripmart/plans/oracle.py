@@ -28,6 +28,7 @@ STANDALONE = {
     "append_trips",
     "delete_trips",
     "parse_trip_feed",
+    "feed_quarantine",
 }
 
 # Queries whose models start from the trip topic instead of the landed files.

@@ -81,6 +81,27 @@ def borough_matrix(fct: DataFrame) -> DataFrame:
     )
 
 
+def borough_matrix_wide(fct: DataFrame, boroughs: Sequence[str]) -> DataFrame:
+    """Trips per pickup borough (rows) and dropoff borough (one column each).
+
+    ``boroughs`` lists the dropoff boroughs to pivot on (e.g. the zone
+    dimension's distinct boroughs); listing them spares Spark a pass to find
+    them. The unmatched borough '' becomes the column ``unmatched``; a pair
+    without trips shows 0. The long form is pre-aggregated first, so the
+    pivot works on at most boroughs x boroughs rows.
+    """
+    values = list(dict.fromkeys([*boroughs, ""]))
+    long = fct.groupBy("pickup_borough", "dropoff_borough").agg(F.count(F.lit(1)).alias("trips"))
+    wide = long.groupBy("pickup_borough").pivot("dropoff_borough", values).agg(F.sum("trips"))
+    return wide.select(
+        "pickup_borough",
+        *[
+            F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(v if v else "unmatched")
+            for v in values
+        ],
+    ).orderBy("pickup_borough")
+
+
 def threshold_alert(daily: DataFrame, as_of: dt.date, threshold: int = 100) -> DataFrame:
     """Low daily trip alert for ``as_of``, in the literal and the intended form.
 

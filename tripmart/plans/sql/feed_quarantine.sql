@@ -1,0 +1,4 @@
+SELECT kafka_partition, kafka_offset, any_value(kafka_ts) AS kafka_ts, any_value(payload) AS payload
+FROM trip_feed
+WHERE payload IS NULL OR NOT json_valid(payload) OR json_type(payload) <> 'OBJECT'
+GROUP BY kafka_partition, kafka_offset
