@@ -103,3 +103,14 @@ def test_calendar_parts(spark):
     r = df.select(iso_weekday("d"), month_name("d"), day_name("d"), month_key("d")).collect()
     assert tuple(r[0]) == (7, "January", "Sunday", 202301)
     assert tuple(r[1]) == (1, "January", "Monday", 202301)
+
+
+def test_ntz_literal_ignores_session_time_zone(spark):
+    from tripmart.functions import ntz_literal
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.range(1).select(ntz_literal(dt.datetime(2023, 2, 1, 0, 0, 5)).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == dt.datetime(2023, 2, 1, 0, 0, 5)

@@ -4,7 +4,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation; none is a Python UDF.
 """
 
-from tripmart.functions.calendar import day_name, iso_weekday, month_key, month_name
+from tripmart.functions.calendar import day_name, iso_weekday, month_key, month_name, ntz_literal
 from tripmart.functions.numeric import exact_money_sum, round_half_even, to_cents
 from tripmart.functions.trip import minute_index, tip_percent, trip_duration_min, trip_speed
 
@@ -15,6 +15,7 @@ __all__ = [
     "minute_index",
     "month_key",
     "month_name",
+    "ntz_literal",
     "round_half_even",
     "tip_percent",
     "to_cents",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def day_name(d: Column | str) -> Column:
     return F.date_format(_col(d), "EEEE")
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal holding the given wall-clock time.
+
+    Built from ISO text, so no session or machine time zone shifts it.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_key(ts: Column | str) -> Column:
     """Integer month key yyyymm of a date or timestamp."""
     ts = _col(ts)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions import ntz_literal
 from tripmart.operators import checks as C
 from tripmart.operators.distribution import box_stats, histogram, quantile_check
 from tripmart.plans import lineage as L
@@ -275,14 +276,15 @@ def run_test_suite(spark: SparkSession, source_dir: str, run_at: _dt.datetime =
     outcomes = Q.run_test_suite(marts.models())
     history = f"{workspace(spark, 'history')}/test_results"
     Q.store_results(outcomes, history, run_at)
-    return Q.with_severity(Q.read_history(spark, history).filter(F.col("run_at") == F.lit(run_at)))
+    stamp = ntz_literal(run_at.replace(microsecond=0))
+    return Q.with_severity(Q.read_history(spark, history).filter(F.col("run_at") == stamp))
 
 
 def run_expectations(spark: SparkSession, source_dir: str, run_at: _dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
     """Run the two range expectations on the fact table and store the result with its run time."""
     result = Q.run_expectations(lazy_fct(spark, source_dir))
     path = f"{workspace(spark, 'validations')}/trips_physics_suite"
-    result.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz")).write.mode("append").parquet(path)
+    result.withColumn("run_at", ntz_literal(run_at)).write.mode("append").parquet(path)
     return spark.read.parquet(path).drop("run_at")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions import ntz_literal
 from tripmart.operators import checks as C
 from tripmart.operators.distribution import quantile_check, rank_quantiles
 
@@ -292,7 +293,7 @@ def suite_verdict(outcomes: DataFrame) -> DataFrame:
 
 def history_rows(outcomes: DataFrame, run_at: dt.datetime) -> DataFrame:
     """Suite outcomes as history rows stamped with one ``run_at`` (whole seconds)."""
-    stamp = F.lit(run_at.replace(microsecond=0)).cast("timestamp_ntz")
+    stamp = ntz_literal(run_at.replace(microsecond=0))
     return outcomes.select(
         stamp.alias("run_at"), "model_name", "test_name", "status", F.col("failures").cast("long")
     )

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions import exact_money_sum, round_half_even, to_cents
+from tripmart.functions import exact_money_sum, ntz_literal, round_half_even, to_cents
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.rollup import summing_merge
 from tripmart.plans.marts import FCT_COLUMNS
@@ -198,7 +198,7 @@ def mart_health(marts: Mapping[str, tuple[DataFrame, str | None]], as_of: dt.dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    lag = F.timestamp_diff("MICROSECOND", F.col("newest"), F.lit(as_of).cast("timestamp_ntz")) / F.lit(3.6e9)
+    lag = F.timestamp_diff("MICROSECOND", F.col("newest"), ntz_literal(as_of)) / F.lit(3.6e9)
     return out.select("mart_name", "row_count", "newest", lag.alias("lag_hours"))
 
 
