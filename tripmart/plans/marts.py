@@ -9,6 +9,7 @@ and reads the stored table for the dimensions and the rollup.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -372,13 +373,19 @@ def build_from_lake(spark: SparkSession, lake: DataFrame, seed: DataFrame, paths
     trips = publish_view(stg_trips(lake), MODEL_NAMES["stg_trips"])
     zones = publish_view(stg_zones(seed), MODEL_NAMES["stg_zones"])
     enriched = publish_view(trips_enriched(trips, zones), MODEL_NAMES["trips_enriched"])
-    write_fct(fct_trips(enriched), paths.fct)
-    spark.catalog.refreshByPath(paths.fct)
-    fct = publish_view(read_fct(spark, paths.fct), MODEL_NAMES["fct_trips"])
-    # The dimensions and the rollup have one row per zone or per day: bounded tables.
-    write_sorted(dim_zones(zones), paths.dim_zones, ["zone_id"], bounded=True)
-    write_sorted(dim_dates(fct), paths.dim_dates, ["date_day"], bounded=True)
-    write_sorted(agg_daily_revenue(fct), paths.agg_daily_revenue, ["pickup_date"], bounded=True)
+    # Independent writes run as concurrent Spark jobs: the zone dimension
+    # alongside the fact table, then the calendar and the rollup together,
+    # both read from the stored fact table. The dimensions and the rollup have
+    # one row per zone or per day, so they are written as bounded tables.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        zones_done = pool.submit(write_sorted, dim_zones(zones), paths.dim_zones, ["zone_id"], True)
+        write_fct(fct_trips(enriched), paths.fct)
+        spark.catalog.refreshByPath(paths.fct)
+        fct = publish_view(read_fct(spark, paths.fct), MODEL_NAMES["fct_trips"])
+        dates_done = pool.submit(write_sorted, dim_dates(fct), paths.dim_dates, ["date_day"], True)
+        write_sorted(agg_daily_revenue(fct), paths.agg_daily_revenue, ["pickup_date"], bounded=True)
+        zones_done.result()
+        dates_done.result()
     for p in (paths.dim_zones, paths.dim_dates, paths.agg_daily_revenue):
         spark.catalog.refreshByPath(p)
     return Marts(
