@@ -25,6 +25,11 @@ def status_of(failures: Column, severity: Column | str) -> Column:
     )
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: ``row_count``, the number of rows, repeats included."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def null_counts(df: DataFrame, model_name: str, columns: Sequence[str]) -> DataFrame:
     """Rows and NULL counts of several columns of one model in a single scan.
 
