@@ -169,3 +169,33 @@ def test_wide_borough_matrix_equals_long_form(spark, odd):
             key = (row.pickup_borough, "" if c == "unmatched" else c)
             assert row[c] == long.get(key, 0)
     assert sum(long.values()) == sum(sum(r[c] for c in cols) for r in wide.collect())
+
+
+def test_rule_table_agrees_with_standalone_queries(spark, odd):
+    from tripmart.plans import jobs
+
+    rules = {r.test_name: r for r in jobs.run_rule_table(spark, odd).collect()}
+    nulls = {(r.model_name, r.column_name): r.failures for r in jobs.null_checks(spark, odd).collect()}
+    uniques = {(r.model_name, r.column_name): r.failures for r in jobs.unique_checks(spark, odd).collect()}
+    for r in rules.values():
+        if r.status == "invalid":
+            continue
+        if r.rule_type == "not_null":
+            assert r.failures == nulls[(r.model_name, r.column_name)], r.test_name
+        if r.rule_type == "unique":
+            assert r.failures == uniques[(r.model_name, r.column_name)], r.test_name
+    assert rules["assert_trip_distance_plausible"].failures == jobs.implausible_trips(spark, odd).count()
+    assert rules["assert_trip_physics"].failures == jobs.impossible_trips(spark, odd).count()
+    assert rules["assert_daily_count_match"].failures == jobs.excess_passengers(spark, odd).count()
+    assert rules["assert_daily_agg_row_counts"].failures == jobs.daily_count_reconciliation(spark, odd).count()
+    assert rules["expect_dropoff_after_pickup"].failures == jobs.dropoff_after_pickup(spark, odd).first().unexpected_count
+    assert rules["expect_trip_unique"].failures == jobs.duplicate_trips(spark, odd).count()
+    assert rules["expect_revenue_rolling"].failures == jobs.rolling_revenue_bounds(spark, odd).filter("outside").count()
+    orphans = jobs.orphan_zones(spark, odd).filter(F.col("role") == "pickup").count()
+    assert rules["relationships_fct_trips_pickup_zone_id"].failures == orphans
+    expected = {r.column_name: r.unexpected_count for r in jobs.run_expectations(spark, odd).collect()}
+    assert rules["expect_trip_distance_between_0_200"].failures == expected["trip_distance"]
+    assert rules["expect_trip_duration_min_between_0_500"].failures == expected["trip_duration_min"]
+    quant = jobs.fare_quantile_check(spark, odd).collect()
+    assert rules["expect_fare_quantiles"].failures == sum(not q.in_range for q in quant)
+    assert "expect_row_count" not in rules and "Not_Null_fct_trips_vendor_id" not in rules
