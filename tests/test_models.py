@@ -123,3 +123,26 @@ def test_stored_build_reads_back_the_same_models(spark, sf0001, scratch_dir):
     )
     files = stored.fct_trips.inputFiles()
     assert all("/pickup_month=" in f for f in files)
+
+
+def test_large_dimension_is_not_broadcast(spark):
+    import contextlib
+    import io
+
+    from tripmart.operators.joins import bounded_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    fact = spark.range(1000).withColumn("k", F.col("id") % 60)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = []
+        for dim in (bounded_broadcast(small, 20), bounded_broadcast(big, 20)):
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                fact.join(dim, "k", "left").explain()
+            plans.append(out.getvalue())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0]
+    assert "BroadcastHashJoin" not in plans[1]

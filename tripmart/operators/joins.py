@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; beyond it the join shuffles and
-# adaptive execution may still pick a broadcast from runtime sizes.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension broadcast to every task: at the ~100 bytes a zone-like row
+# takes, about 10 MB, Spark's own default broadcast size. Beyond it the join
+# shuffles, and adaptive execution may still pick a broadcast from runtime sizes.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
