@@ -261,11 +261,7 @@ def run_expectations(fct: DataFrame) -> DataFrame:
         F.when(nonnull > 0, F.col("failures") * F.lit(100.0) / nonnull).alias("unexpected_percent"),
         (F.col("failures") == 0).alias("success"),
     )
-    from pyspark.sql import Window
-
-    return out.withColumn(
-        "suite_success", F.min(F.col("success").cast("int")).over(Window.partitionBy()) == 1
-    )
+    return out.withColumn("suite_success", out.agg(F.bool_and("success")).scalar())
 
 
 def expectation_outcomes(expectations: DataFrame) -> DataFrame:
