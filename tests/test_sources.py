@@ -103,3 +103,13 @@ def test_topic_parsing_rules(spark):
     bad = parsed[(0, 1)]
     assert bad.vendor_id is None and bad.fare_amount is None and bad.pickup_datetime is None
     assert {(r.kafka_partition, r.kafka_offset) for r in quarantined(feed).collect()} == {(0, 2), (1, 0), (1, 1), (1, 2)}
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from tripmart import cli
+
+    assert cli.main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "build_marts" in listed and "recent_days" in listed and "build" not in listed
+    assert cli.main(["low_trip_alert", sf0001, "--rows", "2"]) == 0
+    assert "intended" in capsys.readouterr().out
