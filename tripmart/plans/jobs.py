@@ -27,17 +27,16 @@ from tripmart.plans import quality as Q
 from tripmart.plans import rollup as R
 from tripmart.plans import runs as RUN
 from tripmart.plans import serving as S
+from tripmart.session import configure, workspace
 from tripmart.sources import tables as TB
 from tripmart.sources.feed import parse_trip_feed as parse_feed
 from tripmart.sources.feed import quarantined
 from tripmart.sources.landing import ingest_trips as land_trips
-from tripmart.sources.landing import scan_evolved
+from tripmart.sources.landing import read_table, scan_evolved, table_path, to_lake
 from tripmart.sources.schemas import RAW_TRIPS
-from tripmart.streaming import trips as ST
-from tripmart.session import configure, workspace
-from tripmart.sources.landing import read_table, table_path, to_lake
 from tripmart.sources.seed import load_seed
 from tripmart.sources.tables import publish_view
+from tripmart.streaming import trips as ST
 
 
 # ---------------------------------------------------------------- inputs
