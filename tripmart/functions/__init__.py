@@ -5,11 +5,12 @@ code generation; none is a Python UDF.
 """
 
 from tripmart.functions.calendar import day_name, iso_weekday, month_key, month_name, ntz_literal
-from tripmart.functions.numeric import exact_money_sum, round_half_even, to_cents
+from tripmart.functions.numeric import exact_mean, exact_money_sum, round_half_even, to_cents
 from tripmart.functions.trip import minute_index, tip_percent, trip_duration_min, trip_speed
 
 __all__ = [
     "day_name",
+    "exact_mean",
     "exact_money_sum",
     "iso_weekday",
     "minute_index",

@@ -32,6 +32,21 @@ def to_cents(x: Column | str) -> Column:
     return F.when(_finite(x), F.round(x * F.lit(100.0)).cast("long"))
 
 
+def exact_mean(x: Column | str) -> Column:
+    """Aggregate: the mean of the non-null values, independent of row order.
+
+    Values are accumulated as decimals, so the mean does not change with
+    partitioning or batch split (a floating-point mean can move in its last
+    bits and flip a later rounding). If any value is NaN, infinite or too
+    large for the decimal, the floating-point mean is returned, which then
+    carries the NaN or infinity as a plain average would.
+    """
+    x = _col(x)
+    as_decimal = x.try_cast("decimal(38,18)")
+    odd = x.isNotNull() & (~_finite(x) | as_decimal.isNull())
+    return F.when(F.count_if(odd) > 0, F.avg(x)).otherwise(F.avg(as_decimal).cast("double"))
+
+
 def exact_money_sum(x: Column | str) -> Column:
     """Aggregate: sum of money amounts, each rounded to whole cents, added exactly.
 

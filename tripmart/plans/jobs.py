@@ -594,8 +594,13 @@ def delete_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def _run_feed_stream(spark: SparkSession, source_dir: str) -> ST.FeedPaths:
     """Run the topic stream to the end of the available messages; returns its paths."""
     paths = ST.FeedPaths(workspace(spark, "stream"))
+    topic = table_path(source_dir, "trip_feed")
+    if topic in [f.replace("file://", "").replace("file:", "") for f in spark.read.parquet(topic).inputFiles()]:
+        folder, glob = source_dir, "trip_feed.parquet"
+    else:
+        folder, glob = topic, None
     query = ST.start_feed_stream(
-        spark, source_dir, lazy_zones(spark, source_dir), paths, file_glob="trip_feed.parquet", available_now=True
+        spark, folder, lazy_zones(spark, source_dir), paths, file_glob=glob, available_now=True
     )
     query.awaitTermination()
     if query.exception() is not None:

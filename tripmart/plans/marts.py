@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions import (
     day_name,
+    exact_mean,
     exact_money_sum,
     iso_weekday,
     month_key,
@@ -248,9 +249,9 @@ def agg_daily_revenue(fct: DataFrame) -> DataFrame:
         exact_money_sum("fare_amount").alias("total_fare"),
         exact_money_sum("tip_amount").alias("total_tips"),
         exact_money_sum("total_amount").alias("total_revenue"),
-        round_half_even(F.avg("trip_distance"), 4).alias("avg_trip_distance"),
-        round_half_even(F.avg("trip_duration_min"), 2).alias("avg_trip_duration_min"),
-        round_half_even(F.avg("tip_pct"), 2).alias("avg_tip_pct"),
+        round_half_even(exact_mean("trip_distance"), 4).alias("avg_trip_distance"),
+        round_half_even(exact_mean("trip_duration_min"), 2).alias("avg_trip_duration_min"),
+        round_half_even(exact_mean("tip_pct"), 2).alias("avg_tip_pct"),
     )
 
 

@@ -4,7 +4,8 @@ Each ``sql/<name>.sql`` file is a query over the input tables registered as
 views under their own names (raw_trips, zone_lookup, ...). Files that use the
 star-schema models are appended to the common table expressions of
 ``sql/models.sql``. ``money_sum(x)`` in a file expands to an exact sum of
-whole cents, the same rule as ``tripmart.functions.exact_money_sum``.
+whole cents, the same rule as ``tripmart.functions.exact_money_sum``, and
+``exact_avg(x)`` to a decimal mean, the rule of ``exact_mean``.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ STANDALONE = {
 FROM_FEED = {"stream_ingest_trips", "stream_daily_rollup"}
 
 _MONEY = re.compile(r"money_sum\(([A-Za-z_][A-Za-z_0-9.]*)\)")
+_MEAN = re.compile(r"exact_avg\(([A-Za-z_][A-Za-z_0-9.]*)\)")
 
 
 def _expand_money(sql: str) -> str:
@@ -46,7 +48,14 @@ def _expand_money(sql: str) -> str:
             f" + COALESCE(sum(CASE WHEN NOT isfinite({x}) THEN {x} END), 0.0) END)"
         )
 
-    return _MONEY.sub(repl, sql)
+    def mean(m: re.Match) -> str:
+        x = m.group(1)
+        return (
+            f"(CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND NOT isfinite({x})) > 0 THEN avg({x}) "
+            f"ELSE CAST(avg(CAST({x} AS DECIMAL(38,18))) AS DOUBLE) END)"
+        )
+
+    return _MEAN.sub(mean, _MONEY.sub(repl, sql))
 
 
 def available() -> list[str]:

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions import exact_money_sum, ntz_literal, round_half_even, to_cents
+from tripmart.functions import exact_mean, exact_money_sum, ntz_literal, round_half_even, to_cents
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.rollup import summing_merge
 from tripmart.plans.marts import FCT_COLUMNS
@@ -60,7 +60,7 @@ def borough_summary(fct: DataFrame) -> DataFrame:
     """Trips and average fare (2 decimals, half to even) per pickup borough as stored, busiest first."""
     return (
         fct.groupBy("pickup_borough")
-        .agg(F.count(F.lit(1)).alias("trips"), round_half_even(F.avg("fare_amount"), 2).alias("avg_fare"))
+        .agg(F.count(F.lit(1)).alias("trips"), round_half_even(exact_mean("fare_amount"), 2).alias("avg_fare"))
         .orderBy(F.col("trips").desc(), "pickup_borough")
     )
 

@@ -1,2 +1,2 @@
-SELECT pickup_borough, CAST(count(*) AS BIGINT) AS trips, round_even(avg(fare_amount) * 100, 0) / 100 AS avg_fare
+SELECT pickup_borough, CAST(count(*) AS BIGINT) AS trips, round_even(exact_avg(fare_amount) * 100, 0) / 100 AS avg_fare
 FROM fct_trips GROUP BY pickup_borough

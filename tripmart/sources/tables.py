@@ -79,10 +79,14 @@ def write_landing(raw: DataFrame, path: str, part_col: str = "source_file") -> N
     """Store landed rows as a table partitioned by their landing file (full replace).
 
     The landing file is the unit that appends add and deletes rewrite, so a
-    delete touches only the files of the landing files it hits.
+    delete touches only the files of the landing files it hits. Rows are first
+    rebalanced by landing file: adaptive execution gives each file's rows to
+    as few tasks as their size needs, splitting a very large landing file and
+    packing small ones, so partitions do not fill up with tiny files.
     """
     (
-        raw.write.mode("overwrite")
+        raw.hint("rebalance", part_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(part_col)
         .parquet(path)
@@ -149,7 +153,7 @@ def delete_where(
         in_affected = in_affected | F.col(part_col).isNull()
     survivors = table.filter(in_affected & ~hit)
     if any(r["kept"] > 0 for r in affected):
-        survivors = survivors.checkpoint(eager=True)
+        survivors = survivors.hint("rebalance", part_col).checkpoint(eager=True)
         (
             survivors.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
