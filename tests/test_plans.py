@@ -47,3 +47,15 @@ def test_suite_scans_each_model_once(spark, sf0001):
     plan = _plan(Q.run_test_suite(jobs.lazy_marts(spark, sf0001).models()))
     for udf in ("BatchEvalPython", "ArrowEvalPython"):
         assert udf not in plan
+
+
+def test_no_job_plan_has_cross_joins_or_python(spark, sf0001):
+    from tripmart import cli
+
+    heavy = {"bad_row_drill", "scheduled_run", "stream_ingest_trips", "stream_daily_rollup", "run_test_suite"}
+    for name in cli.job_names():
+        if name in heavy:
+            continue
+        plan = _plan(getattr(jobs, name)(spark, sf0001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (name, bad)
