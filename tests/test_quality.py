@@ -199,3 +199,16 @@ def test_rule_table_agrees_with_standalone_queries(spark, odd):
     quant = jobs.fare_quantile_check(spark, odd).collect()
     assert rules["expect_fare_quantiles"].failures == sum(not q.in_range for q in quant)
     assert "expect_row_count" not in rules and "Not_Null_fct_trips_vendor_id" not in rules
+
+
+def test_row_count_rule_in_the_row_aggregate(spark):
+    df = facts(spark, 95)
+    # Rules made up for the test.
+    rules = spark.createDataFrame(
+        [(1, "m", "ok", "row_count", None, "warn", '{"expected": 100, "tolerance": 0.05}', True),
+         (2, "m", "off", "row_count", None, "warn", '{"expected": 200}', True)],
+        QUALITY_RULES,
+    )
+    out = {r.rule_id: r for r in Q.run_rule_table(rules, {"m": df}).collect()}
+    assert (out[1].failures, out[1].status, out[1].element_count) == (0, "pass", 95)
+    assert (out[2].failures, out[2].status) == (1, "warn")

@@ -172,6 +172,8 @@ DEFAULT_RUN_AT = _dt.datetime(2023, 2, 1, 0, 0, 0)
 def null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of every column the default suite declares not-null (17 rows)."""
     models = lazy_marts(spark, source_dir).models()
+    # The fact table has the enriched rows and columns, without re-running the joins twice.
+    models["int_trips_enriched"] = models["fct_trips"]
     parts = [C.null_counts(models[m], m, cols) for m, cols in Q.NOT_NULL.items()]
     out = parts[0]
     for p in parts[1:]:

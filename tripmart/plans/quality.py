@@ -408,6 +408,11 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
             a, b = F.col(column), F.col(p["other"])
             both = a.isNotNull() & b.isNotNull()
             rr = RowRule(key, F.count_if(both & ~(a > b)), element_count=F.count_if(both))
+        elif kind == "row_count":
+            expected, tol = int(p["expected"]), float(p.get("tolerance", 0.05))
+            n = F.count(F.lit(1))
+            inside = n.between(F.lit(expected * (1 - tol)), F.lit(expected * (1 + tol)))
+            rr = RowRule(key, F.when(inside, F.lit(0)).otherwise(F.lit(1)))
         else:
             rr = None
         if rr is not None:
@@ -440,13 +445,6 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
                 F.lit(None).cast("long").alias("element_count"),
                 F.lit(None).cast("double").alias("observed_value"),
             )
-        elif kind == "row_count":
-            exp = C.expect_row_count(df, int(p["expected"]), float(p.get("tolerance", 0.05)))
-            part = exp.select(
-                F.when(F.col("success"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("failures"),
-                F.col("observed").alias("element_count"),
-                F.col("observed").cast("double").alias("observed_value"),
-            )
         elif kind == "rolling_bounds":
             rb = C.rolling_bounds(df, "pickup_date", column, int(p.get("days", 7)), float(p.get("k", 3)))
             part = rb.agg(
