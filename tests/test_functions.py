@@ -114,3 +114,12 @@ def test_ntz_literal_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.datetime(2023, 2, 1, 0, 0, 5)
+
+
+def test_round_half_away_matches_spark_round(spark):
+    from tripmart.functions.numeric import round_half_away
+
+    vals = [0.5, 1.5, 2.5, -0.5, -2.5, 1234.49999, 2469.9999999999995, -0.49999999999999994, 0.0, 7.0]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    got = df.select(round_half_away(F.col("v")).alias("a"), F.round("v").alias("b")).collect()
+    assert all(r.a == r.b for r in got)

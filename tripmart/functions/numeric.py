@@ -22,6 +22,16 @@ def round_half_even(x: Column | str, digits: int) -> Column:
     return F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
 
 
+def round_half_away(v: Column) -> Column:
+    """Nearest integer of a double, ties away from zero, as a double.
+
+    The same result as Spark's ``round(v)``, which goes through a decimal for
+    every value; this stays in double arithmetic.
+    """
+    nearest = F.rint(v)
+    return F.when(F.abs(v - nearest) == F.lit(0.5), v + F.signum(v) * F.lit(0.5)).otherwise(nearest)
+
+
 def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
@@ -29,22 +39,28 @@ def _finite(x: Column) -> Column:
 def to_cents(x: Column | str) -> Column:
     """A finite money amount as whole cents (bigint); NULL for NULL, NaN or infinity."""
     x = _col(x)
-    return F.when(_finite(x), F.round(x * F.lit(100.0)).cast("long"))
+    return F.when(_finite(x), round_half_away(x * F.lit(100.0)).cast("long"))
 
 
 def exact_mean(x: Column | str) -> Column:
     """Aggregate: the mean of the non-null values, independent of row order.
 
-    Values are accumulated as decimals, so the mean does not change with
-    partitioning or batch split (a floating-point mean can move in its last
-    bits and flip a later rounding). If any value is NaN, infinite or too
-    large for the decimal, the floating-point mean is returned, which then
-    carries the NaN or infinity as a plain average would.
+    Each value is split into whole micro-units, added exactly as 64-bit
+    integers, and a residual below half a micro-unit, added as a double; the
+    residual sum's rounding error is some 1e-22 of the mean, so partitioning
+    or batch split cannot move the mean enough to flip a later rounding, as a
+    plain floating-point mean can. Integer columns have no residual. If any
+    value is NaN, infinite or beyond 1e12, the plain floating-point mean is
+    returned, which then carries the NaN or infinity as an average would.
     """
-    x = _col(x)
-    as_decimal = x.try_cast("decimal(38,18)")
-    odd = x.isNotNull() & (~_finite(x) | as_decimal.isNull())
-    return F.when(F.count_if(odd) > 0, F.avg(x)).otherwise(F.avg(as_decimal).cast("double"))
+    x = _col(x).cast("double")
+    ok = _finite(x) & (F.abs(x) < F.lit(1e12))
+    micro = round_half_away(x * F.lit(1e6))
+    units = F.sum(F.when(ok, micro.cast("long")))
+    residual = F.sum(F.when(ok, x - micro / F.lit(1e6)))
+    mean = (units.cast("double") / F.lit(1e6) + residual) / F.count(x)
+    odd = x.isNotNull() & ~ok
+    return F.when(F.count_if(odd) > 0, F.avg(x)).otherwise(mean)
 
 
 def exact_money_sum(x: Column | str) -> Column:
