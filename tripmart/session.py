@@ -8,6 +8,8 @@ checkpoint folder (``spark.checkpoint.dir``), never to a machine-local folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,12 +34,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Raises when the session names none: a job must not fall back to a
-    machine-local folder that other executors cannot see.
+    Where the session names none, a run in a single local process gets a
+    temporary folder; a cluster job raises, since its executors could not see
+    one another's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="tripmart-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor shares"
