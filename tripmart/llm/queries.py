@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import exact_dedup, language_id, packing, simhash, token_counts, toxicity
+from tripmart.llm import decontamination, exact_dedup, language_id, packing, simhash, token_counts, toxicity
 from tripmart.llm.documents import id_and_text, read_documents
 from tripmart.llm.subwords import default_tokenizer, read_definition
 from tripmart.session import workspace
@@ -57,3 +57,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     labels = docs.select("doc_id", F.col("lang").alias("label")).where(~held_out(4, 2))
     found = language_id.predict(docs, language_id.train(id_and_text(docs), labels))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, word for word or reworded."""
+    return decontamination.find_leaks(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -3,8 +3,9 @@
 Every n-gram of 4 to 6 characters that a text contains is a feature. Its value is
 the naive Bayes log-count ratio: the log of how much more often toxic training
 texts contain it than clean ones. A logistic regression on these scaled features
-gives the score. N-grams whose ratio could be chance are left out, so that
-a long harmless text does not gather weight from thousands of weak features.
+gives the score. Only n-grams that are surely more frequent in toxic texts take
+part: a text is toxic for what it contains, never for what it lacks, and a long
+harmless text does not gather weight from thousands of weak features.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tripmart.llm.sampling import labelled_sample
 ORDERS = (4, 5, 6)
 BITS = 22
 
-# Training texts of each label, and how many standard errors a ratio must differ from zero.
+# Training texts of each label, and how many standard errors a ratio must lie above zero.
 PER_LABEL = 3000
 CERTAIN = 3.0
 
@@ -92,7 +93,7 @@ def fit(texts: Sequence[str], toxic: np.ndarray, steps: int = 400, penalty: floa
             count[label] += np.bincount(feature[toxic[at : at + 500][text] == label], minlength=1 << BITS)
     clean, bad = count + 1.0
     ratio = np.log(bad / (toxic.sum() + 2)) - np.log(clean / ((~toxic).sum() + 2))
-    features = np.flatnonzero(np.abs(ratio) > CERTAIN * np.sqrt(1 / bad + 1 / clean))
+    features = np.flatnonzero(ratio > CERTAIN * np.sqrt(1 / bad + 1 / clean))
     if not len(features) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), float(np.log(share / (1 - share))))
 
