@@ -129,7 +129,7 @@ class LanguageModel:
     def document(self, texts: Sequence[str]) -> np.ndarray:
         """Language probabilities of each text; zeros for a text without letters."""
         lists = [byte_words(text) if LETTER.search(text) else [] for text in texts]
-        new = {word for words in lists for word in words} - self.known.keys()
+        new = {word for words in lists for word in words if word not in self.known}
         if len(self.known) + len(new) > MEMORY:
             self.known.clear()
             new = {word for words in lists for word in words}

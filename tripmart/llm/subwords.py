@@ -120,8 +120,9 @@ class TextEncoder:
         except KeyError:
             if len(known) > self.memory:
                 known.clear()
-            for part in set(rest) - known.keys():
-                known[part] = self.pack(" " + part)
+            for part in rest:
+                if part not in known:
+                    known[part] = self.pack(" " + part)
             return b"".join([self.pack(first), *map(known.__getitem__, rest)])
 
 

@@ -22,10 +22,10 @@ from tripmart.llm.documents import id_and_text
 from tripmart.llm.sampling import labelled_sample
 
 ORDERS = (4, 5, 6)
-BITS = 22
+BITS = 20
 
 # Training texts of each label, and how many standard errors a ratio must lie above zero.
-PER_LABEL = 3000
+PER_LABEL = 2000
 CERTAIN = 3.0
 
 
@@ -86,11 +86,11 @@ def fit(texts: Sequence[str], toxic: np.ndarray, steps: int = 400, penalty: floa
     toxic = np.asarray(toxic, dtype=bool)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     everything = np.ones(1 << BITS, dtype=bool)
-    count = np.zeros((2, 1 << BITS), dtype=np.int64)
-    for at in range(0, len(texts), 500):
-        text, feature = contained(texts[at : at + 500], everything)
+    count = np.zeros((2, 1 << BITS), dtype=np.int32)
+    for at in range(0, len(texts), 100):
+        text, feature = contained(texts[at : at + 100], everything)
         for label in (0, 1):
-            count[label] += np.bincount(feature[toxic[at : at + 500][text] == label], minlength=1 << BITS)
+            count[label] += np.bincount(feature[toxic[at : at + 100][text] == label], minlength=1 << BITS)
     clean, bad = count + 1.0
     ratio = np.log(bad / (toxic.sum() + 2)) - np.log(clean / ((~toxic).sum() + 2))
     features = np.flatnonzero(ratio > CERTAIN * np.sqrt(1 / bad + 1 / clean))
@@ -99,8 +99,8 @@ def fit(texts: Sequence[str], toxic: np.ndarray, steps: int = 400, penalty: floa
 
     wanted = np.zeros(1 << BITS, dtype=bool)
     wanted[features] = True
-    found = [contained(texts[at : at + 500], wanted) for at in range(0, len(texts), 500)]
-    row = np.concatenate([text + 500 * k for k, (text, _) in enumerate(found)])
+    found = [contained(texts[at : at + 100], wanted) for at in range(0, len(texts), 100)]
+    row = np.concatenate([text + 100 * k for k, (text, _) in enumerate(found)])
     column = np.searchsorted(features, np.concatenate([feature for _, feature in found]))
     scale = ratio[features]
     # Both labels weigh the same, whatever their share of the sample.
