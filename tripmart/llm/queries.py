@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, exact_dedup, language_id, packing, simhash, token_counts, toxicity
+from tripmart.llm import decontamination, exact_dedup, language_id, lm_scoring, packing, simhash, token_counts, toxicity
 from tripmart.llm.documents import id_and_text, read_documents
 from tripmart.llm.subwords import default_tokenizer, read_definition
 from tripmart.session import workspace
@@ -62,3 +62,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold items of the benchmark, word for word or reworded."""
     return decontamination.find_leaks(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from the six sevenths that are not held out."""
+    scores = lm_scoring.score_texts(read_documents(spark, folder), ~held_out(7, 2), read_definition(default_tokenizer()))
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), *scores.columns[1:])
