@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.operators.rollup import daily_totals
@@ -33,8 +36,7 @@ def test_replay_and_compaction_do_not_double_count(spark, sf0001, scratch_dir):
     assert _sorted(R.read_rollup(spark, path)) == expected
     R.append_rollup(spark, fct.filter(F.col("source_file") == files[0]), path, 0)
     assert _sorted(R.read_rollup(spark, path)) == expected
-    last = R.compact(spark, path)
-    assert last == R.batch_key(len(files) - 1)
+    assert R.compact(spark, path) == len(files)
     assert _sorted(R.read_rollup(spark, path)) == expected
     assert R.read_partials(spark, path).count() == len(expected)
     assert not R.append_rollup(spark, fct.filter(F.col("source_file") == files[1]), path, 1)
@@ -53,3 +55,43 @@ def test_rollup_matches_fact_everywhere(spark, odd):
         jobs.daily_from_fact(spark, odd),
     )
     assert mismatch.filter("matches").count() == 0
+
+
+def _batch(spark, day, trips):
+    """Fact rows made up for the test: ``trips`` trips on a January day."""
+    rows = [(dt.date(2023, 1, day), 10.0, 1.0, 12.5)] * trips
+    return spark.createDataFrame(rows, "pickup_date date, fare_amount double, tip_amount double, total_amount double")
+
+
+def _counts(df):
+    return {r.pickup_date.day: r.trip_count for r in df.collect()}
+
+
+def test_new_batches_count_after_a_compaction_whatever_their_id(spark, scratch_dir):
+    path = f"{scratch_dir}/mv"
+    R.append_rollup(spark, _batch(spark, 1, 3), path, 5)
+    R.compact(spark, path)
+    assert R.append_rollup(spark, _batch(spark, 1, 2), path, 2)
+    assert _counts(R.read_rollup(spark, path)) == {1: 5}
+    R.compact(spark, path)
+    for batch_id, trips in ((5, 3), (2, 2)):  # replays, also by a writer that does not check first
+        assert not R.append_rollup(spark, _batch(spark, 1, trips), path, batch_id)
+        R.write_partials(R.batch_partials(_batch(spark, 1, trips), R.batch_key(batch_id)), path)
+    assert _counts(R.read_rollup(spark, path)) == {1: 5}
+
+
+def test_a_stopped_compaction_loses_nothing(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/mv"
+    R.append_rollup(spark, _batch(spark, 1, 3), path, 1)
+    R.append_rollup(spark, _batch(spark, 2, 4), path, 2)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "summing_merge", stop)  # after the batch ids are written, before the rows are
+        with pytest.raises(KeyboardInterrupt):
+            R.compact(spark, path)
+    assert _counts(R.read_rollup(spark, path)) == {1: 3, 2: 4}
+    R.compact(spark, path)
+    assert _counts(R.read_rollup(spark, path)) == {1: 3, 2: 4}

@@ -37,45 +37,55 @@ def _finite(x: Column) -> Column:
 
 
 def to_cents(x: Column | str) -> Column:
-    """A finite money amount as whole cents (bigint); NULL for NULL, NaN or infinity."""
+    """A finite money amount as whole cents (bigint); NULL for NULL, NaN, infinity or beyond 64 bits."""
     x = _col(x)
-    return F.when(_finite(x), round_half_away(x * F.lit(100.0)).cast("long"))
+    return F.when(_finite(x), round_half_away(x * F.lit(100.0)).try_cast("long"))
+
+
+# Whole amounts are added in two parts, split at this power of two.
+_PART = float(2**24)
+
+
+def _sum_whole(v: Column) -> Column:
+    """Aggregate: the sum of whole-numbered doubles, independent of row order.
+
+    The low parts are added as 64-bit integers; the high parts are added as
+    doubles, without rounding as long as the sum stays below 2^77. Nothing overflows.
+    """
+    high = F.rint(v / F.lit(_PART))
+    return F.sum(high) * F.lit(_PART) + F.sum((v - high * F.lit(_PART)).cast("long")).cast("double")
 
 
 def exact_mean(x: Column | str) -> Column:
     """Aggregate: the mean of the non-null values, independent of row order.
 
-    Each value is split into whole micro-units, added exactly as 64-bit
-    integers, and a residual below half a micro-unit, added as a double; the
-    residual sum's rounding error is some 1e-22 of the mean, so partitioning
-    or batch split cannot move the mean enough to flip a later rounding, as a
-    plain floating-point mean can. Integer columns have no residual. If any
-    value is NaN, infinite or beyond 1e12, the plain floating-point mean is
-    returned, which then carries the NaN or infinity as an average would.
+    Each value is split into whole micro-units, which are added exactly, and a
+    residual below half a micro-unit, added as a double; the residual sum's
+    rounding error is some 1e-22 of the mean, so partitioning or batch split
+    cannot move the mean enough to flip a later rounding, as a plain
+    floating-point mean can. NaN and infinite values carry into the mean.
     """
     x = _col(x).cast("double")
-    ok = _finite(x) & (F.abs(x) < F.lit(1e12))
+    ok = _finite(x)
     micro = round_half_away(x * F.lit(1e6))
-    units = F.sum(F.when(ok, micro.cast("long")))
+    units = _sum_whole(F.when(ok, micro))
     residual = F.sum(F.when(ok, x - micro / F.lit(1e6)))
-    mean = (units.cast("double") / F.lit(1e6) + residual) / F.count(x)
-    odd = x.isNotNull() & ~ok
-    return F.when(F.count_if(odd) > 0, F.avg(x)).otherwise(mean)
+    odd = F.sum(F.when(~ok, x))
+    total = F.coalesce(units / F.lit(1e6) + residual, F.lit(0.0)) + F.coalesce(odd, F.lit(0.0))
+    return F.when(F.count(x) > 0, total / F.count(x))
 
 
 def exact_money_sum(x: Column | str) -> Column:
     """Aggregate: sum of money amounts, each rounded to whole cents, added exactly.
 
     Floating-point sums depend on row order, which Spark does not fix across
-    partitions; adding whole cents as 64-bit integers gives the same result for
-    any partitioning or batch split. NULLs are skipped and the result is NULL
-    when every value is NULL. A NaN or infinite amount cannot be held in cents
-    and propagates into the total as it would in a floating-point sum.
+    partitions; adding whole cents gives the same result for any partitioning
+    or batch split. NULLs are skipped and the result is NULL when every value
+    is NULL. NaN and infinite amounts carry into the total.
     """
-    x = _col(x)
-    cents = F.sum(to_cents(x))
+    x = _col(x).cast("double")
+    cents = _sum_whole(F.when(_finite(x), round_half_away(x * F.lit(100.0))))
     odd = F.sum(F.when(~_finite(x), x))
     return F.when(
-        F.count(x) > 0,
-        F.coalesce(cents, F.lit(0)).cast("double") / F.lit(100.0) + F.coalesce(odd, F.lit(0.0)),
+        F.count(x) > 0, F.coalesce(cents, F.lit(0.0)) / F.lit(100.0) + F.coalesce(odd, F.lit(0.0))
     )

@@ -21,16 +21,24 @@ from tripmart.session import shared_dir
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _once(edges: DataFrame) -> DataFrame:
+    """Distinct edges, derived and stored once however many levels a search has."""
+    shared_dir(edges.sparkSession)
+    return edges.distinct().checkpoint(eager=True)
+
+
 def direct_step(edges: DataFrame, child: Sequence[str], parent: Sequence[str], node: Sequence[str]) -> Step:
     """A step that follows edges from child node columns to parent node columns.
 
     The returned function maps a frontier ``(o_*, n_*)`` to the parents
     ``(o_*, n_*)`` of its nodes; ``node`` names the node fields.
     """
-    e = edges.select(
-        *[F.col(c).alias(f"__c_{k}") for c, k in zip(child, node)],
-        *[F.col(p).alias(f"__p_{k}") for p, k in zip(parent, node)],
-    ).distinct()
+    e = _once(
+        edges.select(
+            *[F.col(c).alias(f"__c_{k}") for c, k in zip(child, node)],
+            *[F.col(p).alias(f"__p_{k}") for p, k in zip(parent, node)],
+        )
+    )
 
     def step(frontier: DataFrame) -> DataFrame:
         cond = None
@@ -54,8 +62,8 @@ def via_step(
     distinct (origin, via) pairs, then joined to the inputs, so no input x
     output pairs of one job are ever materialised.
     """
-    outs = outputs.select(*via, F.col(node).alias("__out")).distinct()
-    ins = inputs.select(*via, F.col(node).alias("__in")).distinct()
+    outs = _once(outputs.select(*via, F.col(node).alias("__out")))
+    ins = _once(inputs.select(*via, F.col(node).alias("__in")))
 
     def step(frontier: DataFrame) -> DataFrame:
         origin = [c for c in frontier.columns if c.startswith("o_")]
