@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, exact_dedup, language_id, lm_scoring, packing, simhash, token_counts, toxicity
+from tripmart.llm import decontamination, exact_dedup, language_id, lm_scoring, packing, repeated_passages, simhash, suffix_dedup, token_counts, toxicity
 from tripmart.llm.documents import id_and_text, read_documents
 from tripmart.llm.subwords import default_tokenizer, read_definition
 from tripmart.session import workspace
@@ -68,3 +68,15 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learnt from the six sevenths that are not held out."""
     scores = lm_scoring.score_texts(read_documents(spark, folder), ~held_out(7, 2), read_definition(default_tokenizer()))
     return scores.select("doc_id", held_out(7, 2).alias("held_out"), *scores.columns[1:])
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes passages of 13 or more words that a document with a smaller id already holds."""
+    found = repeated_passages.remove_repeats(read_documents(spark, folder), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes every string of 400 or more bytes that occurs more than once in the corpus."""
+    found = suffix_dedup.remove_repeats(read_documents(spark, folder), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
