@@ -10,6 +10,7 @@ from tripmart.operators import checks as C
 from tripmart.operators.rollup import summing_merge
 from tripmart.plans import quality as Q
 from tripmart.plans import serving as S
+from tripmart.plans.runs import scheduled_run
 from tripmart.sources.schemas import QUALITY_RULES
 
 D1, D2 = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
@@ -212,3 +213,31 @@ def test_row_count_rule_in_the_row_aggregate(spark):
     out = {r.rule_id: r for r in Q.run_rule_table(rules, {"m": df}).collect()}
     assert (out[1].failures, out[1].status, out[1].element_count) == (0, "pass", 95)
     assert (out[2].failures, out[2].status) == (1, "warn")
+
+
+def test_a_scheduled_run_started_again_gives_the_same_row(spark, sf0001, scratch_dir):
+    run_at = dt.datetime(2023, 2, 1)
+    raw, seed = jobs.raw_trips(spark, sf0001), jobs.zone_seed(spark, sf0001)
+    first = scheduled_run(spark, raw, seed, scratch_dir, run_at).collect()
+    assert scheduled_run(spark, raw, seed, scratch_dir, run_at).collect() == first
+    assert first[0].passed + first[0].warned + first[0].failed == 24
+
+
+def test_rule_percentages(spark):
+    """Ten made-up rows: half without a zone, the others with two known zones and one unknown."""
+    rows = [(None,)] * 5 + [(1,)] * 2 + [(2,)] * 2 + [(9,)]
+    models = {
+        "m": spark.createDataFrame(rows, "zone int"),
+        "z": spark.createDataFrame([(1,), (2,)], "zone_id int"),
+    }
+    rules = spark.createDataFrame(
+        [
+            (1, "m", "a", "not_null", "zone", "warn", "{}", True),
+            (2, "m", "b", "relationships", "zone", "warn", '{"to": "z", "field": "zone_id"}', True),
+            (3, "m", "c", "accepted_values", "zone", "warn", '{"values": [1, 2]}', True),
+        ],
+        "rule_id int, model_name string, test_name string, rule_type string, column_name string,"
+        " severity string, params string, enabled boolean",
+    )
+    found = {r.rule_id: (r.failures, round(r.unexpected_percent, 3)) for r in Q.run_rule_table(rules, models).collect()}
+    assert found == {1: (5, 50.0), 2: (1, 33.333), 3: (1, 20.0)}

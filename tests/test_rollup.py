@@ -95,3 +95,13 @@ def test_a_stopped_compaction_loses_nothing(spark, scratch_dir, monkeypatch):
     assert _counts(R.read_rollup(spark, path)) == {1: 3, 2: 4}
     R.compact(spark, path)
     assert _counts(R.read_rollup(spark, path)) == {1: 3, 2: 4}
+
+
+def test_replays_and_late_files_end_at_the_full_totals(spark, sf0001):
+    rows = jobs.rollup_compaction_replay(spark, sf0001)
+    extended = rows.filter("stage = 'extended'").drop("stage")
+    assert _sorted(extended) == _sorted(jobs.mv_daily_revenue(spark, sf0001))
+    fct = jobs.lazy_fct(spark, sf0001, carry=["source_file"])
+    names = sorted(r[0] for r in fct.select("source_file").distinct().collect())
+    half = daily_totals(fct.filter(F.col("source_file").isin(names[1::2])))
+    assert _sorted(rows.filter("stage = 'replayed'").drop("stage")) == _sorted(half)

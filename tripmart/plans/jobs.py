@@ -218,13 +218,13 @@ def excess_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days present on both sides whose rollup count is off by more than 1%."""
-    m = lazy_marts(spark, source_dir)
+    m = build(spark, source_dir)
     return Q.daily_count_reconciliation(m.fct_trips, m.agg_daily_revenue, "inner")
 
 
 def daily_count_reconciliation_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconciliation that also reports days missing on either side."""
-    m = lazy_marts(spark, source_dir)
+    m = build(spark, source_dir)
     return Q.daily_count_reconciliation(m.fct_trips, m.agg_daily_revenue, "full")
 
 
@@ -305,7 +305,7 @@ def store_test_results(spark: SparkSession, source_dir: str, run_at: _dt.datetim
     which then only ever receives appends.
     """
     history = f"{workspace(spark, 'history')}/test_results"
-    read_table(spark, source_dir, "test_results").write.mode("append").parquet(history)
+    Q.store_history(read_table(spark, source_dir, "test_results"), history, "landed")
     outcomes = Q.run_test_suite(lazy_marts(spark, source_dir).models())
     Q.store_results(outcomes, history, run_at)
     return Q.read_history(spark, history)
@@ -375,6 +375,29 @@ def summing_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.read_partials(spark, path).select("pickup_date", *R.PARTIAL_MEASURES)
 
 
+def rollup_compaction_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals after compactions, replays and late batches; landing files are the batches.
+
+    Stage 'replayed' holds every second file, compacted and delivered again;
+    stage 'extended' then adds the others, compacts and delivers all again.
+    """
+    root = workspace(spark, "rollup-replay")
+    fct = lazy_fct(spark, source_dir, carry=["source_file"])
+    R.batch_partials(fct, F.col("source_file")).write.parquet(f"{root}/deliveries")
+    deliveries = spark.read.parquet(f"{root}/deliveries")
+    names = sorted(r[0] for r in read_table(spark, source_dir, "raw_trips").select("source_file").distinct().collect())
+    even, odd = names[1::2], names[::2]
+    stages = []
+    for stage, added, again in (("replayed", even, even), ("extended", odd, names)):
+        R.write_partials(deliveries.filter(F.col(R.BATCH_COL).isin(added)), f"{root}/rollup")
+        R.compact(spark, f"{root}/rollup")
+        R.write_partials(deliveries.filter(F.col(R.BATCH_COL).isin(again)), f"{root}/rollup")
+        totals = R.read_rollup(spark, f"{root}/rollup").withColumn("stage", F.lit(stage))
+        totals.select("stage", "pickup_date", *R.PARTIAL_MEASURES).write.parquet(f"{root}/stages/{stage}")
+        stages.append(f"{root}/stages/{stage}")
+    return spark.read.parquet(*stages)
+
+
 def daily_from_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily trip count and revenue read from the stored rollup partials."""
     return S.daily_from_rollup(R.read_partials(spark, _file_batch_rollup(spark, source_dir)))
@@ -452,8 +475,8 @@ def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_health(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Row count, newest data time and lag of each mart."""
-    m = lazy_marts(spark, source_dir)
+    """Row count, newest data time and lag of each stored mart."""
+    m = build(spark, source_dir)
     return S.mart_health(
         {
             "fct_trips": (m.fct_trips, "pickup_datetime"),

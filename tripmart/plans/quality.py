@@ -10,6 +10,7 @@ bounds) are aggregates of their own. Only summary rows reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -295,14 +296,31 @@ def history_rows(outcomes: DataFrame, run_at: dt.datetime) -> DataFrame:
     )
 
 
-def store_results(outcomes: DataFrame, path: str, run_at: dt.datetime) -> None:
-    """Append one run's outcomes to the append-only history at ``path``."""
-    history_rows(outcomes, run_at).write.mode("append").parquet(path)
+def store_results(outcomes: DataFrame, path: str, run_at: dt.datetime, run: str | None = None) -> None:
+    """Add one run's outcomes to the history at ``path``.
+
+    Outcomes stored again under the same ``run`` replace the earlier ones, so a
+    job that is started again does not count twice. Without a name the run is new.
+    """
+    store_history(history_rows(outcomes, run_at), path, run or uuid.uuid4().hex)
+
+
+def store_history(rows: DataFrame, path: str, run: str) -> None:
+    """Store history rows as one run, in place of what that run stored before."""
+    (
+        rows.withColumn("run", F.lit(run))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run")
+        .parquet(path)
+    )
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The stored test history."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+def read_history(spark: SparkSession, path: str, run: str | None = None) -> DataFrame:
+    """The stored test history, or that of one run."""
+    schema = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("run", T.StringType())])
+    rows = spark.read.schema(schema).parquet(path)
+    return (rows if run is None else rows.filter(F.col("run") == run)).drop("run")
 
 
 # ------------------------------------------------------------ declared rules
@@ -311,7 +329,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 RULE_SUMMARY = (
     "rule_id int, model_name string, test_name string, rule_type string, column_name string,"
     " severity string, status string, failures bigint, element_count bigint,"
-    " missing_count bigint, unexpected_percent double, observed_value double"
+    " missing_count bigint, unexpected_percent double"
 )
 
 
@@ -420,46 +438,41 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
             continue
         if kind == "unique":
             part = C.duplicate_values(df, model, column).select(
-                "failures", F.lit(None).cast("long").alias("element_count"),
-                F.lit(None).cast("double").alias("observed_value"))
+                "failures", F.lit(None).cast("long").alias("element_count"))
         elif kind == "compound_unique":
             cols = [c.strip() for c in column.split(",")]
             part = C.compound_duplicates(df, cols).agg(F.count(F.lit(1)).alias("failures")).select(
-                "failures", F.lit(None).cast("long").alias("element_count"),
-                F.lit(None).cast("double").alias("observed_value"))
+                "failures", F.lit(None).cast("long").alias("element_count"))
         elif kind == "relationships":
             parent = models[p["to"]]
             part = C.orphan_keys(df, {"child": column}, parent, p["field"], "__key").agg(
-                F.count(F.lit(1)).alias("failures"), F.sum("trips").cast("long").alias("element_count")
-            ).select("failures", "element_count", F.lit(None).cast("double").alias("observed_value"))
+                F.count(F.lit(1)).alias("failures")
+            ).withColumn("element_count", df.agg(F.count_distinct(column)).scalar())
         elif kind == "reconcile":
             part = C.reconcile_counts(
                 models[p["source"]], df, p["key"], column, float(p.get("tolerance", 0.01))
             ).agg(F.count(F.lit(1)).alias("failures")).select(
-                "failures", F.lit(None).cast("long").alias("element_count"),
-                F.lit(None).cast("double").alias("observed_value"))
+                "failures", F.lit(None).cast("long").alias("element_count"))
         elif kind == "quantiles":
             q = quantile_check(df, column, p["quantiles"], p["ranges"])
             part = q.agg(
                 F.count_if(~F.col("in_range")).alias("failures"),
                 F.lit(None).cast("long").alias("element_count"),
-                F.lit(None).cast("double").alias("observed_value"),
             )
         elif kind == "rolling_bounds":
             rb = C.rolling_bounds(df, "pickup_date", column, int(p.get("days", 7)), float(p.get("k", 3)))
             part = rb.agg(
                 F.count_if(F.col("outside")).alias("failures"),
                 F.count(F.lit(1)).cast("long").alias("element_count"),
-                F.lit(None).cast("double").alias("observed_value"),
             )
         else:
             raise ValueError(f"rule {key}: unknown rule type {kind!r}")
         keyed.append(part.select(
             F.lit(key).alias("rule_key"), F.col("failures").cast("long").alias("failures"),
             F.col("element_count").cast("long").alias("element_count"),
-            F.lit(None).cast("long").alias("missing_count"), "observed_value"))
+            F.lit(None).cast("long").alias("missing_count")))
     parts = [
-        evaluate_row_rules(models[m], rs).withColumn("observed_value", F.lit(None).cast("double"))
+        evaluate_row_rules(models[m], rs)
         for m, rs in row_rules.items()
     ]
     if invalid:
@@ -471,7 +484,6 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
                 F.lit(None).cast("long").alias("failures"),
                 F.lit(None).cast("long").alias("element_count"),
                 F.lit(None).cast("long").alias("missing_count"),
-                F.lit(None).cast("double").alias("observed_value"),
             )
         )
     results = None
@@ -486,15 +498,16 @@ def run_rule_table(rules: DataFrame, models: Mapping[str, DataFrame]) -> DataFra
     )
     if results is None:
         return spark.createDataFrame([], RULE_SUMMARY)
-    nonnull = F.col("element_count") - F.coalesce(F.col("missing_count"), F.lit(0))
+    # A not-null rule judges every row, the others only those with a value.
+    skipped = F.when(F.col("rule_type") == "not_null", 0).otherwise(F.coalesce("missing_count", F.lit(0)))
+    judged = F.col("element_count") - skipped
     status = F.when(F.col("rule_key").isin(invalid), F.lit("invalid")).otherwise(
         C.status_of(F.col("failures"), F.col("severity"))
     )
     return results.join(F.broadcast(meta), "rule_key").withColumn("status", status).select(
         "rule_id", "model_name", "test_name", "rule_type", "column_name", "severity", "status",
         "failures", "element_count", "missing_count",
-        F.when(nonnull > 0, F.col("failures") * F.lit(100.0) / nonnull).alias("unexpected_percent"),
-        "observed_value",
+        F.when(judged > 0, F.col("failures") * F.lit(100.0) / judged).alias("unexpected_percent"),
     )
 
 

@@ -15,7 +15,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions import ntz_literal
 from tripmart.plans import lineage as L
 from tripmart.plans import marts as M
 from tripmart.plans import quality as Q
@@ -72,9 +71,9 @@ def scheduled_run(
     with events.job("build_marts", [LAKE_DATASET, SEED_DATASET], MART_DATASETS):
         marts = M.build_from_lake(spark, lake, seed, paths)
     with events.job("run_test_suite", MART_DATASETS, [HISTORY_DATASET]):
-        Q.store_results(Q.run_test_suite(marts.models()), history, run_at)
-    stored = Q.read_history(spark, history).filter(F.col("run_at") == ntz_literal(run_at.replace(microsecond=0)))
-    return Q.suite_verdict(stored).select(
+        run = f"scheduled-{run_at:%Y%m%dT%H%M%S}"
+        Q.store_results(Q.run_test_suite(marts.models()), history, run_at, run)
+    return Q.suite_verdict(Q.read_history(spark, history, run)).select(
         lake.agg(F.count(F.lit(1))).scalar().alias("lake_rows"),
         marts.fct_trips.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
         "passed",
