@@ -77,6 +77,13 @@ def repeated_starts(fragments: list[bytes], length: int) -> list[list[int]]:
     return result
 
 
+def ranges(starts: list[int]) -> list[int]:
+    """First and last of each run of consecutive starts, one after the other."""
+    at = np.array(starts, np.int64)
+    breaks = np.flatnonzero(np.diff(at) != 1)
+    return np.stack([at[np.append(0, breaks + 1)], at[np.append(breaks, -1)]], axis=1).ravel().tolist() if starts else []
+
+
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of every k-gram, built from those of half its size; equal grams have equal hashes."""
     value = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -163,7 +170,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     fragment = F.substring("data", F.col("w.first").cast("int") + 1, (F.col("w.last") - F.col("w.first")).cast("int") + length)
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        starts = repeated_starts(rows.column("fragment").to_pylist(), length)
+        starts = [ranges(found) for found in repeated_starts(rows.column("fragment").to_pylist(), length)]
         return pa.table([rows.column("digest"), pa.array(starts, pa.list_(pa.int64()))], names=["digest", "starts"])
 
     recurring = (
@@ -179,7 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         .where("copied OR starts IS NOT NULL")
         .select(
             "doc_id",
-            F.when(F.col("copied"), F.sequence("first", "last"))
+            F.when(F.col("copied"), F.array("first", "last"))
             .otherwise(F.transform("starts", lambda s: s + F.col("first")))
             .alias("starts"),
         )
@@ -194,9 +201,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
                 gone = np.zeros(len(data) + 1, np.int64)
                 if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + length, -1)
+                    first, last = starts.values.to_numpy().reshape(-1, 2).T
+                    np.add.at(gone, first, 1)
+                    np.add.at(gone, last + length, -1)
                 gone = np.cumsum(gone)[:-1] > 0
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
