@@ -128,8 +128,8 @@ def delete_where(
     Rows where the condition is NULL stay. Only partitions that hold a deleted
     row are rewritten, by a dynamic partition overwrite whose input is first
     checkpointed to the shared checkpoint folder, so the old files are read
-    completely before Spark replaces them and a stopped job leaves each
-    partition either old or new. A partition whose rows are all deleted is
+    completely before Spark replaces them. Spark replaces partition folders one
+    by one: a job that stops while it does so must be run again from a copy. A partition whose rows are all deleted is
     overwritten with an empty file. Returns the number of rewritten partitions.
     """
     shared_dir(spark)
