@@ -33,6 +33,8 @@ def test_same_words_go_as_with_every_comparison(spark, window):
     passages = [" ".join(draw.choices("abcdefgh", k=draw.randint(5, 40))) for _ in range(12)]
     docs = [(k, "\n ".join(draw.choices(passages, k=draw.randint(1, 5)))) for k in draw.sample(range(1000), 60)]
     docs += [(2000, None), (2001, ""), (2002, passages[0] * 200), (2003, "É" + passages[1])]
+    longest = max(passages, key=len).split()
+    docs += [(3000 + n, " ".join(longest[:n])) for n in range(3, 15)]
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, anchors string")
     found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(frame, window).collect()}
     assert found == plain(docs, window)

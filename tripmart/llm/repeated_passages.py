@@ -60,7 +60,8 @@ def windows_at(hits: DataFrame, window: int, size: int) -> DataFrame:
                 own = words(batch.column("text")[row].as_py())
                 near = np.isin(rolling(own, size), batch.column("anchors")[row].values.to_numpy())
                 count = np.concatenate([[0], np.cumsum(near)])
-                starts = np.flatnonzero(count[window - size + 1 :] > count[: len(count) - (window - size + 1)])
+                runs = window - size + 1  # in one window
+                starts = np.flatnonzero(count[runs:] > count[: max(0, len(count) - runs)])
                 places: dict[bytes, list[int]] = {}
                 for k in starts.tolist():
                     places.setdefault(xxhash.xxh3_128_digest(b" ".join(own[k : k + window])), []).append(k)
