@@ -3,8 +3,9 @@
 Two equal strings of ``length`` bytes have their smallest-hashed k-gram at the same
 place. That k-gram is their anchor: all strings that share an anchor overlap in one
 fragment of text, and only fragments with the same anchor can hold the same
-string. Fragments whose anchor recurs are brought together, and a suffix array
-over the distinct ones puts equal strings next to each other.
+string. A shared string also reaches at least half of its remaining length to the left or to
+the right of the anchor. Distinct fragments that agree on one of these two contexts are
+brought together, and a suffix array over them puts equal strings next to each other.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripmart.llm.documents import id_and_text
 from tripmart.session import workspace
@@ -96,8 +98,13 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return value
 
 
-def anchored(data: bytes, length: int) -> list[tuple[int, int, int]]:
-    """``anchor, first, last``: the strings of ``length`` bytes that begin from first to last share an anchor."""
+def anchored(data: bytes, length: int) -> list[tuple[int, int, int, int, int, int]]:
+    """``anchor, first, last, digest, left, right`` of each fragment.
+
+    The strings of ``length`` bytes that begin from first to last share an anchor.
+    ``left`` and ``right`` hash the contexts beside it; where no string reaches that
+    far, they are the fragment's own digest, which no other fragment shares.
+    """
     if len(data) < length:
         return []
     size = GRAM
@@ -116,7 +123,15 @@ def anchored(data: bytes, length: int) -> list[tuple[int, int, int]]:
     best = np.where(hashes[right] < hashes[left], right, left)
     first = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
     last = np.append(first[1:], len(best)) - 1
-    return list(zip(hashes[best[first]].view(np.int64).tolist(), first.tolist(), last.tolist()))
+    context = (length - size + 1) // 2
+    found = []
+    for anchor, at, a, b in zip(hashes[best[first]].tolist(), best[first].tolist(), first.tolist(), last.tolist()):
+        own = xxhash.xxh3_64_intdigest(data[a : b + length])
+        after = at + size
+        left = xxhash.xxh3_64_intdigest(data[at - context : at], 1) if at - context >= a else own
+        right = xxhash.xxh3_64_intdigest(data[after : after + context], 2) if after + context <= b + length else own
+        found.append((anchor, a, b, own, left, right))
+    return found
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,36 +148,29 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, anchors, first, last, digest = [], [], [], [], []
+            rows, found = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                data = text.encode("utf-8", "replace")
-                for anchor, a, b in anchored(data, length):
-                    rows.append(row)
-                    anchors.append(anchor)
-                    first.append(a)
-                    last.append(b)
-                    digest.append(xxhash.xxh3_128_digest(data[a : b + length]))
+                own = anchored(text.encode("utf-8", "replace"), length)
+                rows += [row] * len(own)
+                found += own
+            columns = np.array(found, np.uint64).reshape(-1, 6).view(np.int64).T
             yield pa.record_batch(
-                [
-                    batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                    pa.array(anchors, pa.int64()),
-                    pa.array(first, pa.int64()),
-                    pa.array(last, pa.int64()),
-                    pa.array(digest, pa.binary()),
-                ],
-                names=["doc_id", "anchor", "first", "last", "digest"],
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), *map(pa.array, columns)],
+                names=["doc_id", "anchor", "first", "last", "digest", "left", "right"],
             )
 
     path = workspace(spark, "byte-anchors")
-    schema = f"doc_id {id_type}, anchor long, first long, last long, digest binary"
+    schema = f"doc_id {id_type}, anchor long, first long, last long, digest long, left long, right long"
     texts.where("doc_id IS NOT NULL").mapInArrow(list_anchors, schema).write.parquet(path)
     places = spark.read.parquet(path)
     # One place stands for all copies of a fragment; its strings recur if it has copies.
     place = F.struct("doc_id", "first", "last")
-    fragments = places.groupBy("anchor", "digest").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
-    varied = fragments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    fragments = places.groupBy("anchor", "digest", "left", "right").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
+    alike = [F.count("*").over(Window.partitionBy("anchor", side)) for side in ("left", "right")]
     wanted = (
-        fragments.join(varied, "anchor", "left_semi")
+        fragments.withColumn("alike_left", alike[0])
+        .withColumn("alike_right", alike[1])
+        .where("alike_left > 1 OR alike_right > 1")
         .groupBy("place.doc_id")
         .agg(F.collect_list(F.struct("anchor", "digest", "place.first", "place.last")).alias("wanted"))
     )
@@ -171,18 +179,20 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         starts = [ranges(found) for found in repeated_starts(rows.column("fragment").to_pylist(), length)]
-        return pa.table([rows.column("digest"), pa.array(starts, pa.list_(pa.int64()))], names=["digest", "starts"])
+        return pa.table(
+            [rows.column("anchor"), rows.column("digest"), pa.array(starts, pa.list_(pa.int64()))], names=["anchor", "digest", "starts"]
+        )
 
     recurring = (
         cut_out.select("w.anchor", "w.digest", fragment.alias("fragment"))
         .groupBy("anchor")
-        .applyInArrow(compare, "digest binary, starts array<long>")
+        .applyInArrow(compare, "anchor long, digest long, starts array<long>")
         .where(F.size("starts") > 0)
     )
-    copied = fragments.where("copies > 1").select("digest").distinct().withColumn("copied", F.lit(True))
+    copied = fragments.where("copies > 1").select("anchor", "digest").withColumn("copied", F.lit(True))
     spans = (
-        places.join(copied, "digest", "left")
-        .join(recurring, "digest", "left")
+        places.join(copied, ["anchor", "digest"], "left")
+        .join(recurring, ["anchor", "digest"], "left")
         .where("copied OR starts IS NOT NULL")
         .select(
             "doc_id",
