@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.plans import jobs
@@ -49,6 +50,25 @@ def test_delete_keeps_null_condition_rows_and_is_idempotent(spark, odd, scratch_
     assert TB.delete_where(spark, path, RAW_TRIPS, cond) == 0
 
 
+def test_a_delete_that_stops_before_its_end_changes_nothing(spark, odd, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/raw"
+    TB.write_landing(read_table(spark, odd, "raw_trips"), path)
+    before = _sorted(TB.read_landing(spark, path, RAW_TRIPS))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TB, "_publish_delete", stop)
+        with pytest.raises(KeyboardInterrupt):
+            TB.delete_where(spark, path, RAW_TRIPS, F.col("fare_amount") < 0)
+    assert _sorted(TB.read_landing(spark, path, RAW_TRIPS)) == before
+    assert TB.delete_where(spark, path, RAW_TRIPS, F.col("fare_amount") < 0) > 0
+    assert TB.delete_where(spark, path, RAW_TRIPS, F.col("VendorID") == 2) > 0  # rewrites rewritten files
+    left = read_table(spark, odd, "raw_trips").where("NOT coalesce(fare_amount < 0 OR VendorID = 2, false)")
+    assert _sorted(TB.read_landing(spark, path, RAW_TRIPS)) == _sorted(left)
+
+
 def test_appended_row_has_nulls_for_omitted_columns(spark, scratch_dir):
     path = f"{scratch_dir}/raw"
     TB.append_rows(jobs.drill_rows(spark), path, RAW_TRIPS)

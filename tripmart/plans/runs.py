@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tripmart.plans import lineage as L
 from tripmart.plans import marts as M
 from tripmart.plans import quality as Q
-from tripmart.session import shared_dir
 from tripmart.sources import tables as TB
 from tripmart.sources.landing import ingest_trips, to_lake
 from tripmart.sources.schemas import LINEAGE_EVENTS, RAW_TRIPS
@@ -83,35 +82,45 @@ def scheduled_run(
     )
 
 
+def contents(marts: M.Marts) -> dict[str, tuple]:
+    """Number of rows of every stored table and the sum of their hashes, equal for equal rows in any order."""
+    tables = {name: getattr(marts, name) for name in ("lake", "fct_trips", "dim_zones", "dim_dates", "agg_daily_revenue")}
+    hashed = F.sum(F.xxhash64("*").cast("decimal(38,0)"))
+    return {name: tuple(table.agg(F.count("*"), hashed).first()) for name, table in tables.items()}
+
+
 def bad_row_drill(
     spark: SparkSession, landing: str, seed: DataFrame, bad_rows: DataFrame, root: str
 ) -> DataFrame:
     """Inject bad rows, detect and trace them, delete them and check the rebuild.
 
     ``landing`` is a landing table this run owns (partitioned by landing
-    file); ``bad_rows`` carry their own landing file name. Returns the trace
-    taken after the insert: one row per landing file with implausible fact
-    rows and how many. Raises if the rebuild after the delete differs from a
-    build of the table as it was before the insert.
+    file); ``bad_rows`` are implausible trips with a landing file name of their
+    own. Returns the trace taken after the insert: one row per landing file with
+    implausible fact rows and how many. Raises if the plausibility test does not
+    count every injected row, or if a table stored after the delete differs from
+    the one built before the insert.
     """
-    shared_dir(spark)
-    before = TB.read_landing(spark, landing, RAW_TRIPS)
-    expected = M.agg_daily_revenue(M.fact_from_lake(to_lake(before), M.stg_zones(seed))).checkpoint(eager=True)
+
+    def build(name: str) -> M.Marts:
+        return M.build_marts(spark, TB.read_landing(spark, landing, RAW_TRIPS), seed, M.MartPaths(f"{root}/{name}"))
+
+    before = build("before")
+    expected, known = contents(before), Q.implausible_trips(before.fct_trips).count()
     names = [r[0] for r in bad_rows.select("source_file").distinct().collect()]
     TB.append_rows(bad_rows, landing, RAW_TRIPS)
     spark.catalog.refreshByPath(landing)
-    raw = TB.read_landing(spark, landing, RAW_TRIPS)
-    marts = M.build_marts(spark, raw, seed, M.MartPaths(f"{root}/with_bad_rows"))
-    outcomes = Q.run_test_suite(marts.models())
+    outcomes = Q.run_test_suite(build("with_bad_rows").models())
     plausible = outcomes.filter(F.col("test_name") == "assert_trip_distance_plausible").first()
-    if plausible is None or plausible["status"] != "warn":
-        raise RuntimeError("the plausibility test did not warn about the injected rows")
+    if plausible["status"] != "warn" or plausible["failures"] != known + bad_rows.count():
+        raise RuntimeError("the plausibility test did not warn about every injected row")
+    raw = TB.read_landing(spark, landing, RAW_TRIPS)
     fct = M.fact_from_lake(to_lake(raw, ["source_file"]), M.stg_zones(seed), ["source_file"])
     trace_path = f"{root}/trace"
     L.trace_bad_rows(fct).write.mode("overwrite").parquet(trace_path)
     TB.delete_where(spark, landing, RAW_TRIPS, F.col("source_file").isin(names))
-    after = M.build_marts(spark, TB.read_landing(spark, landing, RAW_TRIPS), seed, M.MartPaths(f"{root}/after"))
-    got = after.agg_daily_revenue
-    if not (got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()):
-        raise RuntimeError("tables after the delete differ from a build without the injected rows")
+    restored = contents(build("after"))
+    changed = [name for name in expected if restored[name] != expected[name]]
+    if changed:
+        raise RuntimeError(f"tables after the delete differ from a build without the injected rows: {changed}")
     return spark.read.parquet(trace_path)

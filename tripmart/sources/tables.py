@@ -1,19 +1,19 @@
 """Storing tables: views, sorted and partitioned rebuilds, appends, deletes, reports.
 
-Every writer here lets Spark do the file work (overwrite, dynamic partition
-overwrite, append); the library itself never removes files.
+Every writer here lets Spark do the file work (overwrite, append); the library
+itself never removes files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.session import shared_dir
-
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model by name without storing it; returns ``df`` unchanged."""
@@ -78,8 +78,7 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
 def write_landing(raw: DataFrame, path: str, part_col: str = "source_file") -> None:
     """Store landed rows as a table partitioned by their landing file (full replace).
 
-    The landing file is the unit that appends add and deletes rewrite, so a
-    delete touches only the files of the landing files it hits. Rows are first
+    The landing file is the unit that appends add. Rows are first
     rebalanced by landing file: adaptive execution gives each file's rows to
     as few tasks as their size needs, splitting a very large landing file and
     packing small ones, so partitions do not fill up with tiny files.
@@ -93,14 +92,32 @@ def write_landing(raw: DataFrame, path: str, part_col: str = "source_file") -> N
     )
 
 
+def _published_deletes(spark: SparkSession, path: str) -> list[str]:
+    """Ids of the deletes that took effect, one row each."""
+    try:
+        rows = spark.read.schema("delete_id string").parquet(f"{path}/_deletes/published").collect()
+    except AnalysisException:  # nothing was ever deleted
+        return []
+    return [r["delete_id"] for r in rows]
+
+
+def _landed_with_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Current rows of a landing table with the file that holds each, as ``landed_in``."""
+    columns = [*schema.fieldNames(), F.col("_metadata.file_path").alias("landed_in")]
+    landed = spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
+    deletes = _published_deletes(spark, path)
+    if not deletes:
+        return landed
+    of_published = F.col("delete_id").isin(deletes)
+    with_id = T.StructType([*schema.fields, T.StructField("delete_id", T.StringType())])
+    rewritten = spark.read.schema(with_id).parquet(f"{path}/_deletes/rows").where(of_published).select(*columns)
+    replaced = spark.read.schema("landed_in string, delete_id string").parquet(f"{path}/_deletes/files").where(of_published)
+    return landed.unionByName(rewritten).join(replaced, "landed_in", "left_anti")
+
+
 def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table stored by ``write_landing`` in ``schema``'s column order."""
-    return (
-        spark.read.schema(schema)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*schema.fieldNames())
-    )
+    return _landed_with_files(spark, path, schema).select(*schema.fieldNames())
 
 
 def append_rows(
@@ -125,48 +142,39 @@ def delete_where(
 ) -> int:
     """Delete the rows of a ``write_landing`` table where ``condition`` is true.
 
-    Rows where the condition is NULL stay. Only partitions that hold a deleted
-    row are rewritten, by a dynamic partition overwrite whose input is first
-    checkpointed to the shared checkpoint folder, so the old files are read
-    completely before Spark replaces them. Spark replaces partition folders one
-    by one: a job that stops while it does so must be run again from a copy. A partition whose rows are all deleted is
-    overwritten with an empty file. Returns the number of rewritten partitions.
+    Rows where the condition is NULL stay. The remaining rows of the files that hold
+    deleted ones are written to new files beside the table, and one added row then
+    makes readers take those instead. No stored file changes, so a job that stops
+    before that row leaves the table as it was. Returns the number of replaced files.
     """
-    shared_dir(spark)
-    table = read_landing(spark, path, schema)
+    delete_id = uuid.uuid4().hex
+    table = _landed_with_files(spark, path, schema)
     hit = F.coalesce(condition, F.lit(False))
-    affected = (
-        table.groupBy(part_col)
-        .agg(
-            F.count_if(hit).alias("deleted"),
-            F.count_if(~hit).alias("kept"),
-            F.min(F.col("_metadata.file_path")).alias("some_file"),
-        )
-        .filter(F.col("deleted") > 0)
-        .collect()
-    )
-    if not affected:
-        return 0
-    values = [r[part_col] for r in affected]
-    in_affected = F.col(part_col).isin([v for v in values if v is not None])
-    if None in values:
-        in_affected = in_affected | F.col(part_col).isNull()
-    survivors = table.filter(in_affected & ~hit)
-    if any(r["kept"] > 0 for r in affected):
-        survivors = survivors.hint("rebalance", part_col).checkpoint(eager=True)
+    files = f"{path}/_deletes/files"
+    marked = table.where(hit).select("landed_in").distinct().withColumn("delete_id", F.lit(delete_id))
+    marked.write.mode("append").partitionBy("delete_id").parquet(files)
+    replaced = spark.read.schema("landed_in string, delete_id string").parquet(files).where(F.col("delete_id") == delete_id)
+    count = replaced.count()
+    if count:
         (
-            survivors.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part_col)
-            .parquet(path)
+            table.where(~hit)
+            .join(replaced.select("landed_in"), "landed_in", "left_semi")
+            .drop("landed_in")
+            .withColumn("delete_id", F.lit(delete_id))
+            .hint("rebalance", part_col)
+            .write.mode("append")
+            .partitionBy("delete_id", part_col)
+            .parquet(f"{path}/_deletes/rows")
         )
-    data_schema = T.StructType([f for f in schema.fields if f.name != part_col])
-    for r in affected:
-        if r["kept"] == 0:
-            partition_dir = r["some_file"].rsplit("/", 1)[0]
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_dir)
-    spark.catalog.refreshByPath(path)
-    return len(affected)
+        _publish_delete(spark, path, delete_id)
+        spark.catalog.refreshByPath(path)
+    return count
+
+
+def _publish_delete(spark: SparkSession, path: str, delete_id: str) -> None:
+    """Makes a prepared delete take effect."""
+    published = spark.createDataFrame([(delete_id,)], "delete_id string").coalesce(1)
+    published.write.mode("append").parquet(f"{path}/_deletes/published")
 
 
 def _plain_number(c: Column) -> Column:
