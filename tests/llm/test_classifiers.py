@@ -1,12 +1,13 @@
 """Toxicity and language models on held-out texts."""
 
+import random
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm import queries
+from tripmart.llm import queries, toxicity
 
 # Made-up rows that a table may hold besides ordinary texts.
 ODD = [(-1, None), (-2, ""), (-3, "123 456 !"), (-4, "the of and " * 30_000), (None, "the and of with")]
@@ -35,6 +36,19 @@ def test_toxic_texts_score_higher(spark, folder):
     assert np.mean(toxic >= 0.7) > 0.8 and np.mean(clean < 0.7) > 0.99
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefghijklmnoprstuvwy", k=draw.randint(2, 9))) for _ in range(5000)]
+    prose = lambda n: " ".join(draw.choices(words, k=n))
+    # Made-up texts; the toxic ones hold an insult.
+    rows = [(k, prose(50) + (" you stupid idiot " if k % 2 else " ") + prose(50), k % 2) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    score = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "label")).scorer()
+    clean = [prose(200_000)[:length] for length in (100_000, 1_000_000)]
+    assert score(clean).max() < 0.7
+    assert score([prose(100) + " you stupid idiot " + prose(100), clean[0] + " you stupid idiot "]).min() >= 0.7
+
+
 def test_languages_of_held_out_texts(spark, folder):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     found = {r.doc_id: r for r in queries.identify_languages(spark, folder).collect()}
