@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, exact_dedup, language_id, lm_scoring, packing, repeated_passages, simhash, suffix_dedup, token_counts, toxicity
+from tripmart.llm import collocations, decontamination, exact_dedup, language_id, lm_scoring, nearest, packing, repeated_passages, simhash, suffix_dedup, token_counts, toxicity, whitening
 from tripmart.llm.documents import id_and_text, read_documents
 from tripmart.llm.subwords import default_tokenizer, read_definition
+from tripmart.llm.vectors import fixed_point, is_finite
 from tripmart.session import workspace
 
 
@@ -80,3 +81,27 @@ def drop_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Removes every string of 400 or more bytes that occurs more than once in the corpus."""
     found = suffix_dedup.remove_repeats(read_documents(spark, folder), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def read_vectors(spark: SparkSession, folder: str, scale: int, shift: int = 0) -> DataFrame:
+    """``vec_id, vector`` of the stored embeddings in fixed point; vectors with gaps are left out."""
+    stored = spark.read.parquet(f"{folder}/embeddings.parquet").where(is_finite(F.col("embedding")))
+    return stored.select("vec_id", fixed_point(F.col("embedding"), scale, shift).alias("vector"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the 16 strongest directions, each with variance 1."""
+    found = whitening.whiten(read_vectors(spark, folder, 64, 1_000_000), most=16, id_col="vec_id", vector_col="vector")
+    # From some ten million vectors on, a deviation may need more than 64 bits; it is null then.
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    vectors = read_vectors(spark, folder, 256)
+    return nearest.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(read_documents(spark, folder), "text", "lang", least=30, covered=80, most=2000)
