@@ -1,10 +1,10 @@
 """Phrase collocations mined with stripes.
 
-Every prefix of a phrase keys a stripe: the words that follow it, each with its count,
-and one count for all that is no use further on. Tasks count stripes of their texts,
-and stripes of one prefix are merged word by word. A merged stripe gives the
-extensions of its prefix, the prefix's own count (the stripe's sum) and the largest
-count among its extensions.
+Every prefix of a phrase keys a stripe: the words that follow it, each with its count.
+Tasks count stripes of their texts, and stripes of one prefix are merged word by word.
+A merged stripe gives the extensions of its prefix and the largest count among them. A
+single word's stripe also counts all that is no use further on, so its sum is the
+word's own count; that of a longer prefix stands in the stripe of the prefix before it.
 
 A phrase can only be frequent if all of its parts are, so three readings suffice: single
 words (the stripe of the empty prefix), followers of frequent words, and followers of
@@ -124,15 +124,15 @@ def longer_stripes(lang: str, numbers: np.ndarray, words: Words, frequent: np.nd
     heads, tails = pairs >> 32, pairs & 0xFFFFFFFF
     pair_texts = pc.binary_join_element_wise(texts.take(pa.array(heads)), texts.take(pa.array(tails)), " ")
     pair_hot = is_hot[heads] | is_hot[tails]
-    yield stripe_batch(lang, pair_texts, pair_hot, pair, np.where(known[at + 1], third[at], 0), words, hashes)
-
     on = known[at + 1]
     at, pair = at[on], pair[on]
+    yield stripe_batch(lang, pair_texts, pair_hot, pair, third[at], words, hashes)
+
     triples, triple = np.unique(pair << 32 | third[at], return_inverse=True)
     heads, tails = triples >> 32, triples & 0xFFFFFFFF
     triple_texts = pc.binary_join_element_wise(pair_texts.take(pa.array(heads)), texts.take(pa.array(tails)), " ")
-    follower = np.where(np.append(known, False)[at + 2], fourth[at], 0)
-    yield stripe_batch(lang, triple_texts, pair_hot[heads] | is_hot[tails], triple, follower, words, hashes)
+    on = np.append(known, False)[at + 2]
+    yield stripe_batch(lang, triple_texts, pair_hot[heads] | is_hot[tails], triple[on], fourth[at][on], words, hashes)
 
 
 def word_stripes(lang: str, numbers: np.ndarray, words: Words, *_) -> Iterator[pa.RecordBatch]:
@@ -233,14 +233,15 @@ def collocations(docs: DataFrame, text_col: str, lang_col: str, least: int = 30,
     longer = counted(texts, longer_stripes, bitmap_of(pairs), hot, least)
 
     stripes = seconds.unionByName(longer)
-    counts = stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("count"), F.max(F.array_max("followers.count")).alias("within"))
     found = extensions(stripes).select("lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), F.col("count").alias("a"))
     parts = F.split("phrase", " ")
     length = F.size(parts)
+    totals = seconds.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("total").alias("count"))
+    counts = totals.unionByName(found.where(length < 4).withColumnRenamed("a", "count"))
 
     # The longer phrase that covers most of a phrase adds one word, behind it (its own stripe) or before it.
     before = found.where(length > 2).groupBy("lang", part_of(parts, 2, length - 1).alias("phrase")).agg(F.max("a").alias("within"))
-    behind = counts.where(F.col("within").isNotNull()).select("lang", F.col("prefix").alias("phrase"), "within")
+    behind = longer.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.max(F.array_max("followers.count")).alias("within"))
     within = before.unionByName(behind).groupBy("lang", "phrase").agg(F.max("within").alias("within"))
     free = found.join(within, ["lang", "phrase"], "left").where(
         F.col("within").isNull() | (F.col("within").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * covered)
@@ -252,7 +253,7 @@ def collocations(docs: DataFrame, text_col: str, lang_col: str, least: int = 30,
     )
     cut = free.select("lang", "phrase", "a", F.inline(cuts))
     for name, side in (("l", "first"), ("r", "rest")):
-        cut = cut.join(counts.select("lang", F.col("prefix").alias(side), F.col("count").alias(name)), ["lang", side])
+        cut = cut.join(counts.select("lang", F.col("phrase").alias(side), F.col("count").alias(name)), ["lang", side])
     score = F.expr("CAST(a AS DECIMAL(19,0)) * 2000000 DIV (CAST(l AS DECIMAL(19,0)) + r)")
     weakest = cut.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     scored = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
