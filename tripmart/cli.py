@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source_dir", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--marts", help="folder that keeps the marts between runs, for jobs that work on stored marts")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -43,10 +44,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.source_dir:
         parser.error("give a job from --list and a source folder")
+    if args.marts and "marts" not in inspect.signature(getattr(jobs, args.job)).parameters:
+        parser.error(f"{args.job} does not work on stored marts")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tripmart-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = getattr(jobs, args.job)(spark, args.source_dir, **({"marts": args.marts} if args.marts else {}))
     if result is None:
         return 0
     if args.out:

@@ -5,7 +5,16 @@ code generation; none is a Python UDF.
 """
 
 from tripmart.functions.calendar import day_name, iso_weekday, month_key, month_name, ntz_literal
-from tripmart.functions.numeric import exact_mean, exact_money_sum, round_half_even, to_cents
+from tripmart.functions.numeric import (
+    exact_mean,
+    exact_money_sum,
+    mean_parts,
+    merged_mean,
+    merged_money_sum,
+    money_parts,
+    round_half_even,
+    to_cents,
+)
 from tripmart.functions.trip import minute_index, tip_percent, trip_duration_min, trip_speed
 
 __all__ = [
@@ -13,7 +22,11 @@ __all__ = [
     "exact_mean",
     "exact_money_sum",
     "iso_weekday",
+    "mean_parts",
+    "merged_mean",
+    "merged_money_sum",
     "minute_index",
+    "money_parts",
     "month_key",
     "month_name",
     "ntz_literal",

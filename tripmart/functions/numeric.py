@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,14 +48,36 @@ def to_cents(x: Column | str) -> Column:
 _PART = float(2**24)
 
 
-def _sum_whole(v: Column) -> Column:
-    """Aggregate: the sum of whole-numbered doubles, independent of row order.
+def _additive_parts(x: Column, unit: float, with_rest: bool) -> dict[str, Column]:
+    """Aggregates that add up to the sum of the non-null values of ``x``, independent of row order.
 
-    The low parts are added as 64-bit integers; the high parts are added as
-    doubles, without rounding as long as the sum stays below 2^77. Nothing overflows.
+    Every value is rounded to whole units of ``1 / unit``. Their low parts are added as
+    64-bit integers and their high parts as doubles, without rounding as long as the
+    sum stays below 2^77, so nothing overflows. ``rest`` adds what the rounding cut off
+    and ``odd`` the NaN and infinite values.
     """
-    high = F.rint(v / F.lit(_PART))
-    return F.sum(high) * F.lit(_PART) + F.sum((v - high * F.lit(_PART)).cast("long")).cast("double")
+    ok = _finite(x)
+    whole = round_half_away(x * F.lit(unit))
+    counted = F.when(ok, whole)
+    high = F.rint(counted / F.lit(_PART))
+    return {
+        "count": F.count(x),
+        "high": F.sum(high),
+        "low": F.sum((counted - high * F.lit(_PART)).cast("long")),
+        "rest": F.sum(F.when(ok, x - whole / F.lit(unit))) if with_rest else F.lit(None).cast("double"),
+        "odd": F.sum(F.when(~ok, x)),
+    }
+
+
+def _total(parts: Mapping[str, Column], unit: float) -> Column:
+    whole = parts["high"] * F.lit(_PART) + parts["low"].cast("double")
+    zero = F.lit(0.0)
+    return F.coalesce(whole / F.lit(unit), zero) + F.coalesce(parts["rest"], zero) + F.coalesce(parts["odd"], zero)
+
+
+_MICRO, _CENTS = 1e6, 100.0
+# The type of ``mean_parts`` and ``money_parts``.
+PARTS = "struct<count:bigint,high:double,low:bigint,rest:double,odd:double>"
 
 
 def exact_mean(x: Column | str) -> Column:
@@ -65,14 +89,8 @@ def exact_mean(x: Column | str) -> Column:
     cannot move the mean enough to flip a later rounding, as a plain
     floating-point mean can. NaN and infinite values carry into the mean.
     """
-    x = _col(x).cast("double")
-    ok = _finite(x)
-    micro = round_half_away(x * F.lit(1e6))
-    units = _sum_whole(F.when(ok, micro))
-    residual = F.sum(F.when(ok, x - micro / F.lit(1e6)))
-    odd = F.sum(F.when(~ok, x))
-    total = F.coalesce(units / F.lit(1e6) + residual, F.lit(0.0)) + F.coalesce(odd, F.lit(0.0))
-    return F.when(F.count(x) > 0, total / F.count(x))
+    parts = _additive_parts(_col(x).cast("double"), _MICRO, with_rest=True)
+    return F.when(parts["count"] > 0, _total(parts, _MICRO) / parts["count"])
 
 
 def exact_money_sum(x: Column | str) -> Column:
@@ -83,9 +101,31 @@ def exact_money_sum(x: Column | str) -> Column:
     or batch split. NULLs are skipped and the result is NULL when every value
     is NULL. NaN and infinite amounts carry into the total.
     """
-    x = _col(x).cast("double")
-    cents = _sum_whole(F.when(_finite(x), round_half_away(x * F.lit(100.0))))
-    odd = F.sum(F.when(~_finite(x), x))
-    return F.when(
-        F.count(x) > 0, F.coalesce(cents, F.lit(0.0)) / F.lit(100.0) + F.coalesce(odd, F.lit(0.0))
-    )
+    parts = _additive_parts(_col(x).cast("double"), _CENTS, with_rest=False)
+    return F.when(parts["count"] > 0, _total(parts, _CENTS))
+
+
+def mean_parts(x: Column | str) -> Column:
+    """Aggregate: what ``exact_mean`` needs to know of these rows, to be stored and merged with others."""
+    return F.struct(*[c.alias(k) for k, c in _additive_parts(_col(x).cast("double"), _MICRO, with_rest=True).items()])
+
+
+def money_parts(x: Column | str) -> Column:
+    """Aggregate: what ``exact_money_sum`` needs to know of these rows, to be stored and merged with others."""
+    return F.struct(*[c.alias(k) for k, c in _additive_parts(_col(x).cast("double"), _CENTS, with_rest=False).items()])
+
+
+def _merged(parts: str) -> dict[str, Column]:
+    return {name: F.sum(F.col(f"{parts}.{name}")) for name in ("count", "high", "low", "rest", "odd")}
+
+
+def merged_mean(parts: str) -> Column:
+    """Aggregate: the mean of all rows behind a column of ``mean_parts``; equals ``exact_mean`` of those rows."""
+    merged = _merged(parts)
+    return F.when(merged["count"] > 0, _total(merged, _MICRO) / merged["count"])
+
+
+def merged_money_sum(parts: str) -> Column:
+    """Aggregate: the sum of all rows behind a column of ``money_parts``; equals ``exact_money_sum`` of those rows."""
+    merged = _merged(parts)
+    return F.when(merged["count"] > 0, _total(merged, _CENTS))

@@ -21,12 +21,14 @@ from pyspark.sql import types as T
 from tripmart.functions import ntz_literal
 from tripmart.operators import checks as C
 from tripmart.operators.distribution import box_stats, histogram, quantile_check
+from tripmart.plans import dashboards as D
 from tripmart.plans import lineage as L
 from tripmart.plans import marts as M
 from tripmart.plans import quality as Q
 from tripmart.plans import rollup as R
 from tripmart.plans import runs as RUN
 from tripmart.plans import serving as S
+from tripmart.plans.store import MartStore, landed_files
 from tripmart.session import configure, workspace
 from tripmart.sources import tables as TB
 from tripmart.sources.feed import parse_trip_feed as parse_feed
@@ -661,3 +663,33 @@ def bad_row_drill(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = f"{root}/raw_trips"
     TB.write_landing(raw_trips(spark, source_dir), landing)
     return RUN.bad_row_drill(spark, landing, zone_seed(spark, source_dir), drill_rows(spark, "manual_insert"), root)
+
+
+def incremental_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three runs over one store, each taking in only files it lacks: older files, newer ones, nothing new."""
+    configure(spark)
+    store = MartStore(spark, workspace(spark, "store"))
+    seed = zone_seed(spark, source_dir)
+    older = landed_files(read_table(spark, source_dir, "raw_trips_legacy"), "raw_trips_legacy")
+    both = older.unionByName(landed_files(raw_trips(spark, source_dir), "raw_trips"))
+    for landed in (older, both, both):
+        store.add(landed, seed)
+    return store.agg_daily_revenue()
+
+
+def stored_marts(spark: SparkSession, source_dir: str, marts: str | None = None) -> MartStore:
+    """The marts kept in the folder ``marts``, with all files landed by now; a new folder if none is named."""
+    store = MartStore(spark, marts or workspace(spark, "store"))
+    store.add(landed_files(raw_trips(spark, source_dir), "raw_trips"), zone_seed(spark, source_dir))
+    return store
+
+
+def fare_quartiles_by_period(spark: SparkSession, source_dir: str, marts: str | None = None) -> DataFrame:
+    """Fare quartiles per payment type for every week and month, from summaries stored per day."""
+    return stored_marts(spark, source_dir, marts).fare_quartiles()
+
+
+def refresh_dashboards(spark: SparkSession, source_dir: str, marts: str | None = None) -> DataFrame:
+    """Take in newly landed files, then store the datasets of all dashboards; one row per dataset."""
+    store = stored_marts(spark, source_dir, marts)
+    return D.refresh(store, read_table(spark, source_dir, "test_results"), DEFAULT_AS_OF)

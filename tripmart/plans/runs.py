@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.plans import lineage as L
 from tripmart.plans import marts as M
 from tripmart.plans import quality as Q
+from tripmart.plans.store import MartStore
 from tripmart.sources import tables as TB
 from tripmart.sources.landing import ingest_trips, to_lake
 from tripmart.sources.schemas import LINEAGE_EVENTS, RAW_TRIPS
@@ -124,3 +125,23 @@ def bad_row_drill(
     if changed:
         raise RuntimeError(f"tables after the delete differ from a build without the injected rows: {changed}")
     return spark.read.parquet(trace_path)
+
+
+def repair_lost_days(store: MartStore, seed: DataFrame) -> DataFrame:
+    """Finds days on which the stored fact table and rollup disagree, and rebuilds them from the landed trips.
+
+    Neither table is derived anew for the comparison. Returns what it reported, one row
+    per damaged day. Raises if the tables still disagree after the repair.
+    """
+
+    def reconciled() -> DataFrame:
+        return Q.daily_count_reconciliation(store.fct_trips(), store.agg_daily_revenue(), "full")
+
+    store.put({"damaged_days": reconciled()})
+    report = store.table("damaged_days")
+    damaged = [r["pickup_date"] for r in report.select("pickup_date").collect()]
+    if damaged:
+        store.rebuild_days(damaged, seed)
+        if not reconciled().isEmpty():
+            raise RuntimeError("the stored tables still disagree after the repair")
+    return report
