@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import deque
 
+from tripmart.operators.graph import closure
 from tripmart.plans import jobs
 from tripmart.plans import lineage as L
-from tripmart.sources.schemas import COLUMN_LINEAGE, LINEAGE_EVENTS
+from tripmart.plans.quality import HISTORY_SCHEMA
+from tripmart.sources.schemas import COLUMN_LINEAGE, LINEAGE_EVENTS, TABLES
 
 T = dt.datetime(2023, 1, 1, 10, 0, 0)
 
@@ -88,3 +90,74 @@ def test_column_trace_on_cycle(spark):
 def test_trace_bad_rows_sums_to_violations(spark, odd):
     per_file = jobs.trace_bad_rows(spark, odd).collect()
     assert sum(r.violating_rows for r in per_file) == jobs.implausible_trips(spark, odd).count()
+
+
+def test_closure_of_a_long_chain_covers_doubling_distances(spark):
+    links = spark.createDataFrame([(n, n - 1) for n in range(1, 200)], "origin long, node long")
+    found = closure(links)
+    assert found.count() == 199 * 200 // 2
+    assert found.where("origin - node <> depth").isEmpty()
+
+
+def _runs(spark, jobs_io):
+    # Runs made up for the test: (job, inputs, outputs, hour of its end, last event).
+    rows = []
+    for i, (job, ins, outs, hour, state) in enumerate(jobs_io):
+        rows.append((T, "START", "ns", job, f"r{i}", ins, outs))
+        rows += [(dt.datetime(2023, 1, 2, hour), state, "ns", job, f"r{i}", None, None)] * 2
+    return spark.createDataFrame(rows, LINEAGE_EVENTS)
+
+
+def test_outdated_datasets(spark):
+    events = _runs(
+        spark,
+        [
+            ("raw", [], ["a"], 5, "COMPLETE"),
+            ("left", ["a"], ["b"], 4, "COMPLETE"),  # before "a"
+            ("right", ["a"], ["c"], 6, "COMPLETE"),
+            ("join", ["b", "c"], ["d"], 6, "COMPLETE"),  # as late as "c"
+            ("never", ["a", "outside"], ["e"], 9, "FAIL"),
+            ("after", ["e"], ["f"], 5, "COMPLETE"),  # equals "a", which lies behind "e"
+            ("one", ["y"], ["x"], 8, "COMPLETE"),
+            ("two", ["x"], ["y"], 7, "COMPLETE"),  # on a cycle with "x", built after it
+            ("again", ["z"], ["z"], 3, "COMPLETE"),  # feeds itself only
+            ("late", ["x"], ["w"], 1, "COMPLETE"),
+            ("late", ["x"], ["w"], 9, "ABORT"),
+        ],
+    )
+    at = {h: dt.datetime(2023, 1, 2, h) for h in range(10)}
+    found = {r.dataset: (r.built_at, r.newest_upstream_at) for r in L.outdated_datasets(events).collect()}
+    assert found == {"b": (at[4], at[5]), "e": (None, at[5]), "y": (at[7], at[8]), "w": (at[1], at[8])}
+
+
+def test_failed_tests_lead_to_source_columns(spark):
+    def edges(*links):
+        rows = [(*source.split("."), f"marts.{target.split('.')[0]}", target.split(".")[1]) for source, target in links]
+        return spark.createDataFrame([(a if a in ("lake", "seed") else f"marts.{a}", b, c, d) for a, b, c, d in rows], COLUMN_LINEAGE)
+
+    columns = edges(
+        ("lake.start", "trips.minutes"), ("lake.end", "trips.minutes"), ("lake.end", "trips.minutes"),
+        ("trips.minutes", "daily.minutes"), ("lake.fare", "daily.fare"), ("seed.id", "zones.id"),
+        ("loop.a", "loop.b"), ("loop.b", "loop.a"),
+    )
+    new, old = dt.datetime(2023, 1, 9), dt.datetime(2023, 1, 8)
+    tests = [
+        (new, "daily", "named", "fail", 1), (new, "daily", "named", "fail", 1), (new, "daily", "whole", "warn", 2),
+        (new, "loop", "cycle", "fail", 1), (new, "zones", "ok", "pass", 0), (new, "zones", "odd", "FAIL", 1),
+        (new, "trips", "elsewhere", "warn", 1), (old, "zones", "id", "fail", 1),
+    ]
+    rules = [("daily", "named", " minutes , ,minutes"), ("daily", "whole", None), ("trips", "elsewhere", "unknown"), ("zones", "named", "id")]
+    rules = [(n, m, t, "not_null", c, "error", None, False) for n, (m, t, c) in enumerate(rules)]
+    found = L.trace_failed_tests(
+        spark.createDataFrame(tests, HISTORY_SCHEMA), spark.createDataFrame(rules, TABLES["quality_rules"]), columns
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("daily", "named", "fail", "lake", "start"),
+        ("daily", "named", "fail", "lake", "end"),
+        ("daily", "whole", "warn", "lake", "start"),
+        ("daily", "whole", "warn", "lake", "end"),
+        ("daily", "whole", "warn", "lake", "fare"),
+        ("loop", "cycle", "fail", None, None),
+        ("trips", "elsewhere", "warn", None, None),
+    }
+    assert found.count() == 7

@@ -104,3 +104,61 @@ def reach(starts: DataFrame, step: Step, node: Sequence[str], max_depth: int | N
         reached = reached.unionByName(nxt)
         frontier = nxt
     return reached
+
+
+def closure(direct: DataFrame) -> DataFrame:
+    """All pairs ``origin, node`` that the links of ``direct`` connect in one or more steps, with the fewest steps as ``depth``.
+
+    The distance covered doubles with every round: a pair more than c and up to 2c steps
+    apart has a node in between that lies exactly c steps from the origin. The
+    number of Spark jobs so grows with the logarithm of the graph's depth. An
+    origin is linked to itself only when it lies on a cycle.
+    """
+    known = _once(direct.select("origin", "node")).withColumn("depth", F.lit(1))
+    covered = 1
+    while True:
+        ahead = known.where(F.col("depth") == covered).select("origin", F.col("node").alias("middle"))
+        behind = known.select(F.col("origin").alias("middle"), "node", (F.col("depth") + covered).alias("depth"))
+        found = (
+            ahead.join(behind, "middle")
+            .groupBy("origin", "node")
+            .agg(F.min("depth").alias("depth"))
+            .join(known.select("origin", "node"), ["origin", "node"], "left_anti")
+            .checkpoint(eager=True)
+        )
+        if found.isEmpty():
+            return known
+        known = known.unionByName(found)
+        covered *= 2
+
+
+def _two_largest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The two largest different values of ``carried`` for every key, one row each."""
+    largest = rows.groupBy(*key).agg(F.max("carried").alias("largest"))
+    others = rows.join(largest, list(key)).where(F.col("carried") < F.col("largest"))
+    second = others.groupBy(*key).agg(F.max("carried").alias("carried"))
+    return largest.withColumnRenamed("largest", "carried").unionByName(second)
+
+
+def largest_upstream(values: DataFrame, outputs: DataFrame, inputs: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
+    """The largest value among all nodes upstream of each node, itself left out: ``node, value``.
+
+    ``values`` has one ``value`` per node; a node's parents are the ``inputs`` of every
+    ``via`` that lists it among its ``outputs``. Values are carried one step further per
+    round until nothing changes, so cycles end and no pairs of nodes are built. Two
+    values travel with the node they come from: on a cycle the largest may
+    be the node's own.
+    """
+    shared_dir(values.sparkSession)
+    outs, ins = _once(outputs.select(*via, node)), _once(inputs.select(*via, node))
+    own = values.where(F.col("value").isNotNull()).select(node, F.struct("value", F.col(node).alias("of")).alias("carried"))
+    own = own.checkpoint(eager=True)
+    upstream, before = own.limit(0), None
+    while True:
+        by_step = _two_largest(ins.join(own.unionByName(upstream), node).select(*via, "carried"), via)
+        upstream = _two_largest(outs.join(by_step, list(via)).select(node, "carried"), [node]).checkpoint(eager=True)
+        now = tuple(upstream.agg(F.count("*"), F.sum(F.xxhash64(node, "carried").cast("decimal(38,0)"))).first())
+        if now == before:
+            others = upstream.where(F.col("carried.of") != F.col(node))
+            return others.groupBy(node).agg(F.max("carried.value").alias("value"))
+        before = now

@@ -35,7 +35,7 @@ from tripmart.sources.feed import parse_trip_feed as parse_feed
 from tripmart.sources.feed import quarantined
 from tripmart.sources.landing import ingest_trips as land_trips
 from tripmart.sources.landing import read_table, scan_evolved, table_path, to_lake
-from tripmart.sources.schemas import RAW_TRIPS
+from tripmart.sources.schemas import RAW_TRIPS, TRIP_FEED_FILE
 from tripmart.sources.seed import load_seed
 from tripmart.sources.tables import publish_view
 from tripmart.streaming import trips as ST
@@ -496,6 +496,11 @@ def calendar_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.calendar_daily(m.dim_dates, m.agg_daily_revenue)
 
 
+def unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose trips or revenue are far from what is usual for their weekday in that month."""
+    return S.unusual_days(calendar_daily(spark, source_dir), ["trip_count", "total_revenue"])
+
+
 def export_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the daily rollup as a CSV report with a header and read it back typed."""
     daily = lazy_daily(spark, source_dir)
@@ -543,6 +548,17 @@ def trace_columns(
     return L.trace_columns(read_table(spark, source_dir, "column_lineage"), start)
 
 
+def outdated_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Datasets that were never completed, or built before something upstream of them."""
+    return L.outdated_datasets(_events(spark, source_dir))
+
+
+def trace_failed_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source columns behind the failed and warning tests of the latest suite run."""
+    history, edges = (read_table(spark, source_dir, name) for name in ("test_results", "column_lineage"))
+    return L.trace_failed_tests(history, _rules(spark, source_dir), edges)
+
+
 def trace_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing files of the implausible fact rows, with counts."""
     return L.trace_bad_rows(lazy_fct(spark, source_dir, carry=["source_file"]))
@@ -635,6 +651,24 @@ def _run_feed_stream(spark: SparkSession, source_dir: str) -> ST.FeedPaths:
     return paths
 
 
+def stream_late_redelivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows of a topic that lands as three files, with the file of each message's first delivery.
+
+    The stream stops after each file and resumes when the next one is there.
+    """
+    configure(spark)
+    paths = ST.FeedPaths(workspace(spark, "stream"))
+    for newest in (1, 2, 3):
+        landed = f"{source_dir.rstrip('/')}/trip_feed_file[1-{newest}].parquet"
+        query = ST.start_feed_stream(spark, landed, lazy_zones(spark, source_dir), paths, schema=TRIP_FEED_FILE)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    number = F.regexp_extract(ST.FEED_FILE, r"trip_feed_file(\d+)", 1).cast("int")
+    fct = ST.read_stream_fact(spark, paths, [ST.FEED_FILE]).withColumn(ST.FEED_FILE, number)
+    return fct.withColumn("kafka_partition", F.col("kafka_partition").cast("long"))
+
+
 def stream_ingest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows landed by the streaming query over the whole topic."""
     return ST.read_stream_fact(spark, _run_feed_stream(spark, source_dir))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.graph import direct_step, reach, via_step
+from tripmart.operators.graph import closure, direct_step, largest_upstream, reach, via_step
 from tripmart.plans.quality import IMPLAUSIBLE_TRIP
 from tripmart.operators.checks import violations
 
@@ -78,9 +78,14 @@ def lineage_edges(events: DataFrame) -> DataFrame:
     return ins.unionByName(outs).filter(F.col("dataset").isNotNull()).distinct()
 
 
+def _sides(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What jobs write and what they read: ``namespace, job, dataset`` each."""
+    outputs, inputs = (edges.filter(F.col("direction") == side) for side in ("output", "input"))
+    return outputs.drop("direction"), inputs.drop("direction")
+
+
 def _dataset_step(edges: DataFrame):
-    outputs = edges.filter(F.col("direction") == "output").select("namespace", "job", "dataset")
-    inputs = edges.filter(F.col("direction") == "input").select("namespace", "job", "dataset")
+    outputs, inputs = _sides(edges)
     return via_step(outputs, inputs, "dataset", ["namespace", "job"])
 
 
@@ -98,29 +103,47 @@ def trace_upstream(edges: DataFrame, start: str = "marts.fct_trips") -> DataFram
 def lineage_closure(edges: DataFrame) -> DataFrame:
     """For every output dataset, all its upstream datasets with shortest distance.
 
-    All origins are searched at once, level by level.
+    All origins are searched at once, twice as far in every round.
     """
-    outputs = edges.filter(F.col("direction") == "output").select(F.col("dataset")).distinct()
-    starts = outputs.select(F.col("dataset").alias("o_dataset"), F.col("dataset").alias("n_dataset"))
-    found = reach(starts, _dataset_step(edges), ["dataset"])
-    return found.select(
-        F.col("o_dataset").alias("dataset"),
-        F.col("n_dataset").alias("ancestor"),
-        F.col("depth").cast("int").alias("depth"),
+    outputs, inputs = _sides(edges)
+    jobs = ["namespace", "job"]
+    parents = outputs.withColumnRenamed("dataset", "origin").join(inputs.withColumnRenamed("dataset", "node"), jobs)
+    return closure(parents).select(
+        F.col("origin").alias("dataset"), F.col("node").alias("ancestor"), F.col("depth").cast("int").alias("depth")
     )
 
 
-def trace_columns(
-    column_edges: DataFrame, start: Sequence[str] = ("marts.agg_daily_revenue", "avg_tip_pct")
-) -> DataFrame:
-    """Every source column behind ``start`` (dataset, column), with shortest distance."""
-    spark = column_edges.sparkSession
-    step = direct_step(
+def outdated_datasets(events: DataFrame) -> DataFrame:
+    """Datasets to rebuild: something upstream was built later, or no run ever completed them.
+
+    A dataset was built when the latest completed run of any job that writes it
+    ended. Returns ``dataset, built_at, newest_upstream_at``. Datasets that no job writes
+    never appear; equal times are up to date.
+    """
+    outputs, inputs = _sides(lineage_edges(events))
+    jobs = ["namespace", "job"]
+    completed = lineage_runs(events).filter(F.col("state") == "COMPLETE").groupBy(*jobs).agg(F.max("end_time").alias("end_time"))
+    built = outputs.join(completed, jobs, "left").groupBy("dataset").agg(F.max("end_time").alias("value"))
+    newest = largest_upstream(built, outputs, inputs, "dataset", jobs).withColumnRenamed("value", "newest_upstream_at")
+    outdated = F.col("built_at").isNull() | (F.col("built_at") < F.col("newest_upstream_at"))
+    return built.withColumnRenamed("value", "built_at").join(newest, "dataset", "left").where(outdated)
+
+
+def _column_step(column_edges: DataFrame):
+    return direct_step(
         column_edges,
         child=["dst_dataset", "dst_column"],
         parent=["src_dataset", "src_column"],
         node=["dataset", "column_name"],
     )
+
+
+def trace_columns(
+    column_edges: DataFrame, start: Sequence[str] = ("marts.agg_daily_revenue", "avg_tip_pct")
+) -> DataFrame:
+    """Every source column behind ``start`` (dataset, column), with shortest distance."""
+    spark = column_edges.sparkSession
+    step = _column_step(column_edges)
     starts = spark.createDataFrame(
         [(start[0], start[1], start[0], start[1])],
         "o_dataset string, o_column_name string, n_dataset string, n_column_name string",
@@ -133,6 +156,36 @@ def trace_columns(
     )
 
 
+def trace_failed_tests(history: DataFrame, rules: DataFrame, column_edges: DataFrame) -> DataFrame:
+    """The source columns behind every failed or warning test of the latest suite run.
+
+    A test's columns are those that its rule names, or all declared columns of its
+    model. All of them are traced at once, and only columns that have no parent
+    themselves count as sources. Returns ``model_name, test_name, status, source_dataset,
+    source_column``; a test without any source has one row with both NULL.
+    """
+    test = ["model_name", "test_name"]
+    latest = history.agg(F.max("run_at")).scalar()
+    failed = history.where((F.col("run_at") == latest) & F.col("status").isin("fail", "warn")).select(*test, "status").distinct()
+    dataset = F.concat(F.lit("marts."), "model_name")
+    names = F.filter(F.transform(F.split("column_name", ","), F.trim), lambda name: name != "")
+    named = failed.select(*test).distinct().join(rules.select(*test, F.explode(names).alias("column_name")), test).distinct()
+    unnamed = failed.select(*test).distinct().join(named, test, "left_anti").withColumn("dst_dataset", dataset)
+    declared = column_edges.select("dst_dataset", F.col("dst_column").alias("column_name")).distinct()
+    tested = named.unionByName(unnamed.join(declared, "dst_dataset").drop("dst_dataset"))
+    tested = tested.select(*test, dataset.alias("o_dataset"), F.col("column_name").alias("o_column_name"))
+
+    starts = tested.select("o_dataset", "o_column_name").distinct()
+    starts = starts.select("*", F.col("o_dataset").alias("n_dataset"), F.col("o_column_name").alias("n_column_name"))
+    found = reach(starts, _column_step(column_edges), ["dataset", "column_name"]).drop("depth")
+    derived = column_edges.select(F.col("dst_dataset").alias("n_dataset"), F.col("dst_column").alias("n_column_name"))
+    sources = found.join(derived, ["n_dataset", "n_column_name"], "left_anti")
+    behind = tested.join(sources, ["o_dataset", "o_column_name"]).select(
+        *test, F.col("n_dataset").alias("source_dataset"), F.col("n_column_name").alias("source_column")
+    )
+    return failed.join(behind.distinct(), test, "left")
+
+
 def trace_bad_rows(fct_with_source: DataFrame, source_col: str = "source_file") -> DataFrame:
     """Landing files that produced implausible fact rows, with how many each.
 

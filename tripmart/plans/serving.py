@@ -126,6 +126,27 @@ def threshold_alert(daily: DataFrame, as_of: dt.date, threshold: int = 100) -> D
     )
 
 
+def unusual_days(calendar: DataFrame, metrics: Sequence[str], times: float = 5.0) -> DataFrame:
+    """Days on which a metric is far from what is usual for their weekday in their month.
+
+    Expected is the median over the month's days of that weekday; a day is reported if
+    it deviates by more than ``times`` the month's median deviation. Medians are not
+    moved by the unusual days themselves. ``calendar`` has one row per ``date_day``,
+    days without trips included. Returns ``date_day, metric, value, expected,
+    typical_deviation, direction``.
+    """
+    named = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    month = F.trunc("date_day", "month").alias("month")
+    days = calendar.select("date_day", month, F.weekday("date_day").alias("weekday"), F.inline(named))
+    usual = ["metric", "month", "weekday"]
+    days = days.join(days.groupBy(*usual).agg(F.median("value").alias("expected")), usual)
+    days = days.withColumn("deviation", F.abs(F.col("value") - F.col("expected")))
+    typical = days.groupBy("metric", "month").agg(F.median("deviation").alias("typical_deviation"))
+    unusual = days.join(typical, ["metric", "month"]).where(F.col("deviation") > F.lit(times) * F.col("typical_deviation"))
+    direction = F.when(F.col("value") < F.col("expected"), "low").otherwise("high")
+    return unusual.select("date_day", "metric", "value", "expected", "typical_deviation", direction.alias("direction"))
+
+
 def zone_density(fct: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups and dropoffs per zone id with the zone's name and borough.
 

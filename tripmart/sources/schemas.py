@@ -93,6 +93,9 @@ TRIP_FEED = _struct(
     ("payload", _S),
 )
 
+# The same messages in files of a consumer that writes wider partition numbers.
+TRIP_FEED_FILE = _struct(("kafka_partition", _L), *[(f.name, f.dataType) for f in TRIP_FEED.fields[1:]])
+
 # JSON payload of one trip message. Every field is read as text first so that
 # numbers sent as strings ("12.30") and timestamps as text both parse; the
 # typed lake columns are derived from these.
