@@ -118,14 +118,14 @@ def test_lost_rows_are_reported_and_repaired(spark, seed, scratch_dir):
     assert rows(store.agg_daily_revenue()) == full_build(spark, seed, [trip(4, 1.0, "a"), *FIRST[3:], *SECOND])
 
 
-def test_fare_quartiles_of_weeks_and_months(spark, sf0001):
+def test_fare_quartiles_of_weeks_and_months(spark, odd):
     fares = defaultdict(list)
-    for r in jobs.lazy_fct(spark, sf0001).select("pickup_date", "payment_type", "fare_amount").collect():
+    for r in jobs.lazy_fct(spark, odd).select("pickup_date", "payment_type", "fare_amount").collect():
         if r.fare_amount is not None and not math.isnan(r.fare_amount):
             monday = r.pickup_date - dt.timedelta(days=r.pickup_date.weekday())
             fares["week", monday, r.payment_type].append(r.fare_amount)
             fares["month", r.pickup_date.replace(day=1), r.payment_type].append(r.fare_amount)
-    found = jobs.fare_quartiles_by_period(spark, sf0001).collect()
+    found = jobs.fare_quartiles_by_period(spark, odd).collect()
     assert {(r.period, r.period_start, r.payment_type): r.n for r in found} == {k: len(v) for k, v in fares.items()}
     for r in found:
         values = sorted(fares[r.period, r.period_start, r.payment_type])
