@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm import queries, toxicity
+from tripmart.llm import language_id, queries, toxicity
+from tripmart.llm.sampling import labelled_sample
 
 # Made-up rows that a table may hold besides ordinary texts.
 ODD = [(-1, None), (-2, ""), (-3, "123 456 !"), (-4, "the of and " * 30_000), (None, "the and of with")]
@@ -63,3 +64,26 @@ def test_no_training_texts(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert queries.score_toxicity(spark, str(tmp_path)).count() == 0
     assert queries.identify_languages(spark, str(tmp_path)).count() == 0
+
+
+def test_no_language_is_und(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    unknown = docs.select("doc_id", F.lit(None).cast("string").alias("label"))
+    found = language_id.predict(docs, language_id.train(docs, unknown)).collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 2
+
+
+def test_number_signs_are_no_letters(spark):
+    rows = [(n, text) for n, text in enumerate(["some English words", "des mots en langue"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = language_id.train(docs, docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, "en").otherwise("fr").alias("label")))
+    odd = spark.createDataFrame([(n, text) for n, text in enumerate(["½ ²", "①②", "Ⅷ", "_ 12", "12 x"])], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language_id.predict(odd, model).orderBy("doc_id").collect()] == [True] * 4 + [False]
+
+
+def test_samples_keep_their_bound(spark):
+    docs = spark.createDataFrame([(n % 40, f"text {n}") for n in range(400)] + [(7, "again")] * 300, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    sample = labelled_sample(docs, labels, 10)
+    assert sorted(sample.column("label").to_pylist()) == [0] * 10 + [1] * 10
+    assert labelled_sample(docs.repartition(7), labels.repartition(5), 10).equals(sample)

@@ -9,7 +9,6 @@ worker however often it occurs. Training is plain backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -32,8 +31,6 @@ BATCH, STEPS, WIDTH = 256, 1500, 16
 # Distinct words whose probabilities a worker remembers.
 MEMORY = 500_000
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
@@ -128,7 +125,7 @@ class LanguageModel:
 
     def document(self, texts: Sequence[str]) -> np.ndarray:
         """Language probabilities of each text; zeros for a text without letters."""
-        lists = [byte_words(text) if LETTER.search(text) else [] for text in texts]
+        lists = [byte_words(text) if any(map(str.isalpha, text)) else [] for text in texts]
         new = {word for words in lists for word in words if word not in self.known}
         if len(self.known) + len(new) > MEMORY:
             self.known.clear()
@@ -209,7 +206,8 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     """``doc_id, lang_pred, score`` of every row, from its whole text.
 
     ``score`` is the pooled probability of the predicted language. A text that is
-    null or has no letters is ``und`` with a score of 0.
+    null or has no letters is ``und`` with a score of 0, and so is every text if no
+    language was learnt.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -220,8 +218,9 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                chances = network.document(part.column("text").to_pylist())
-                if not network.languages:
+                if network.languages:
+                    chances = network.document(part.column("text").to_pylist())
+                else:
                     chances = np.zeros((part.num_rows, 1))
                 best = np.where(chances.any(axis=1), chances.argmax(axis=1), len(names) - 1)
                 yield pa.record_batch(
