@@ -1,6 +1,7 @@
 """Token counts and packing against the tokenizers library."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -94,31 +95,41 @@ def test_packed_pieces_restore_every_text(spark):
 
 
 def fewest(sizes, capacity):
-    """Fewest sequences by trying every placement."""
-    best = len(sizes)
-
-    def place(k, rooms):
-        nonlocal best
-        if len(rooms) >= best:
-            return
-        if k == len(sizes):
-            best = len(rooms)
-            return
-        for i, room in enumerate(rooms):
-            if room >= sizes[k]:
-                place(k + 1, [*rooms[:i], room - sizes[k], *rooms[i + 1 :]])
-        place(k + 1, [*rooms, capacity - sizes[k]])
-
-    place(0, [])
-    return best
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(1, 20), min_size=1, max_size=8))
+    """Fewest sequences, from the best filling order of every subset of the pieces."""
+    best = [(0, capacity)] + [(len(sizes) + 1, 0)] * ((1 << len(sizes)) - 1)  # sequences, length of the last one
+    for chosen in range(1, len(best)):
+        for k, size in enumerate(sizes):
+            if chosen >> k & 1:
+                used, last = best[chosen ^ 1 << k]
+                best[chosen] = min(best[chosen], (used, last + size) if last + size <= capacity else (used + 1, size))
+    return best[-1][0]
+
+
+def sequences(sizes, capacity):
+    plan = packing.complete_bins(Counter(sizes), capacity)
+    placed = Counter()
+    for filling, times in plan:
+        assert sum(size * n for size, n in filling) <= capacity
+        placed.update({size: n * times for size, n in filling})
+    assert placed == Counter(sizes)
+    return sum(times for _, times in plan)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.integers(3, 20), min_size=1, max_size=13))
 def test_search_needs_as_few_sequences_as_trying_everything(sizes):
-    counts = {s: sizes.count(s) for s in set(sizes)}
-    plan = packing.complete_bins(counts, 20)
-    assert sum(times for _, times in plan) == fewest(sorted(sizes, reverse=True), 20)
+    assert sequences(sizes, 30) == fewest(sizes, 30)
+
+
+def test_search_finds_optima_that_need_a_filling_only_once():
+    pieces = [37] * 4 + [46, 17] + [26] * 4 + [59] * 3 + [31] * 3
+    assert fewest(pieces, 100) == sequences(pieces, 100) == 6
+    pieces = [5] * 4 + [9] * 4 + [11] + [16] * 2 + [19] * 4
+    assert fewest(pieces, 30) == sequences(pieces, 30) == 6
+
+
+def test_search_copes_with_very_many_short_pieces():
+    assert sequences([1] * 50_000 + [600] * 7 + [500, 450, 80, 80], 1024) == 55
 
 
 def test_pack_ranks_a_crowded_length_in_parts(spark, monkeypatch):

@@ -7,10 +7,10 @@ joined to the pieces: the search takes the same time for a thousand pieces as fo
 a billion.
 
 Bin completion fills one sequence at a time around the largest piece left. It
-tries the undominated fillings of the remaining room, fullest first, applies
-each to as many sequences as the counts allow, and gives a branch up once its
-wasted room reaches that of the best packing known, which at first is the
-best-fit-decreasing one.
+tries the undominated fillings of the remaining room, fullest first, each for as
+many sequences as the counts allow and for a single one, and gives a branch up
+once its wasted room reaches that of the best packing known, which at first is
+the best-fit-decreasing one.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from tripmart.llm.documents import id_and_text
 from tripmart.llm.subwords import text_encoder
 from tripmart.session import workspace
 
-# Search effort: fillings looked at for one sequence, kept for one sequence, and branches in all.
-LOOKED_AT, KEPT, BRANCHES = 3000, 8, 20_000
+# Search effort: pieces tried for one sequence, and steps of the search.
+LOOKED_AT, BRANCHES = 1000, 5000
 
 # Pieces of one length that one task ranks.
 RANKED_TOGETHER = 500_000
@@ -72,76 +72,131 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return plan
 
 
-def undominated(sizes: list[int], free: dict[int, int], room: int) -> list[list[int]]:
-    """Fillings of ``room``, fullest first, without those that a longer single piece improves on.
+def fillings(sizes: list[int], free: dict[int, int], room: int, until_full: bool) -> list[tuple[int, Filling]]:
+    """Ways to fill ``room`` with free pieces, longest pieces first, with the room each leaves.
 
-    A filling is dominated when two of its pieces could be swapped for one
-    available piece that is at least as long as both and still fits: the two
-    short pieces are then left for later, where they are easier to place.
+    With ``until_full`` the first one that leaves no room is the last.
     """
-    found: list[tuple[int, list[int]]] = []
+    found: list[tuple[int, Filling]] = []
     looked = 0
 
-    def extend(items: list[int], room: int, top: int) -> bool:
-        """Adds pieces not longer than sizes[top - 1]; true once nothing better can follow."""
+    def extend(taken: Filling, room: int, top: int) -> bool:
+        """Adds pieces shorter than sizes[top]; true once the search is over."""
         nonlocal looked
-        top = min(top, bisect_right(sizes, room))
         fits = False
-        for at in range(top - 1, -1, -1):
+        for at in range(min(top, bisect_right(sizes, room)) - 1, -1, -1):
             size = sizes[at]
-            if free[size] <= items.count(size):
-                continue
-            fits = True
-            looked += 1
-            if extend([*items, size], room - size, at + 1) or looked > LOOKED_AT:
-                return True
-        if not fits:
-            for i, a in enumerate(items):
-                for b in items[i + 1 :]:
-                    at = bisect_right(sizes, a + b + room)
-                    if at and sizes[at - 1] >= a + b and free[sizes[at - 1]] > items.count(sizes[at - 1]):
-                        return False
-            found.append((room, items))
-            return room == 0
+            for n in range(min(free[size], room // size), 0, -1):
+                fits = True
+                looked += 1
+                if extend((*taken, (size, n)), room - n * size, at) or (found and looked > LOOKED_AT):
+                    return True
+        if not fits and not any(size <= room and n < free[size] for size, n in taken):
+            found.append((room, taken))
+            return until_full and room == 0
         return False
 
-    extend([], room, len(sizes))
-    found.sort(key=lambda filling: filling[0])
-    return [items for _, items in found[:KEPT]]
+    extend((), room, len(sizes))
+    return found
+
+
+def dominated(taken: Filling, room: int, sizes: list[int], free: dict[int, int]) -> bool:
+    """Whether a free piece could take the place of one or two shorter ones.
+
+    The pieces it replaces are then left for later, where they are easier to place.
+    """
+    used = dict(taken)
+    for k, (a, n) in enumerate(taken):
+        # Longer than the piece itself, or at least as long as two together.
+        for least in {a + 1, *(a + b for b, _ in taken[k + 1 :]), *([2 * a] if n > 1 else [])}:
+            most = room + (a if least == a + 1 else least)
+            longer = sizes[bisect_right(sizes, least - 1) : bisect_right(sizes, most)]
+            if any(free[size] > used.get(size, 0) for size in longer):
+                return True
+    return False
+
+
+def completions(left: dict[int, int], capacity: int, spare_short: bool) -> Iterator[tuple[Filling, int]]:
+    """Ways to fill sequences around the largest piece left, fullest first, and how many sequences to fill so.
+
+    Every way is offered for as many sequences as the counts allow and then for
+    one, which reaches all numbers between. With ``spare_short``, ways that do
+    without short pieces come first among equally full ones.
+    """
+    sizes = sorted(left)
+    largest = sizes[-1]
+    free = left | {largest: left[largest] - 1}
+
+    def order(filling: tuple[int, Filling]) -> tuple[int, int]:
+        room, taken = filling
+        return room, -taken[-1][0] if spare_short and taken else 0
+
+    def whole(taken: Filling) -> Filling:
+        others = dict(taken)
+        return tuple(sorted((others | {largest: others.get(largest, 0) + 1}).items(), reverse=True))
+
+    found = fillings(sizes, free, capacity - largest, until_full=not spare_short)
+    first = whole(min(found, key=order)[1])
+    yield first, applied(first, left)
+    if not spare_short:
+        found = fillings(sizes, free, capacity - largest, until_full=False)
+    ways = [whole(taken) for room, taken in sorted(found, key=order) if not dominated(taken, room, sizes, free)]
+    for way in ways:
+        yield way, applied(way, left)
+    for way in ways:
+        yield way, 1
+
+
+def fewest_possible(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    Pieces longer than half a sequence never share one. Shorter pieces, left out below
+    some length, fill the room beside those that leave enough of it; what remains needs more.
+    """
+    least = -(-sum(size * n for size, n in counts.items()) // capacity)
+    for shortest in (size for size in counts if 2 * size <= capacity):
+        long = sum(n for size, n in counts.items() if 2 * size > capacity)
+        beside = sum((capacity - size) * n for size, n in counts.items() if capacity < 2 * size <= 2 * (capacity - shortest))
+        short = sum(size * n for size, n in counts.items() if shortest <= size and 2 * size <= capacity)
+        least = max(least, long + max(0, -(-(short - beside) // capacity)))
+    return max(least, sum(n for size, n in counts.items() if 2 * size > capacity))
 
 
 def complete_bins(counts: dict[int, int], capacity: int) -> Plan:
-    """A plan that places every piece, with as few sequences as the search finds."""
+    """A plan that places every piece, with as few sequences as the search finds.
+
+    The search ends when no packing can be better, or else after ``BRANCHES`` steps in each of two orders.
+    """
     counts = {size: n for size, n in counts.items() if n > 0}
-    total = sum(size * n for size, n in counts.items())
-    least = -(-total // capacity)
+    least = fewest_possible(counts, capacity)
     best = best_fit(counts, capacity)
     most = sum(times for _, times in best)
-    branches = 0
-    # Each entry: counts left, sequences used, wasted room, plan so far.
-    open_branches: list[tuple[dict[int, int], int, int, Plan]] = [(counts, 0, 0, [])]
-    while open_branches and most > least and branches < BRANCHES:
-        left, used, waste, plan = open_branches.pop()
-        branches += 1
-        if waste > (most - 1) * capacity - total:
-            continue
-        if not left:
-            best, most = plan, used
-            continue
-        sizes = sorted(left)
-        largest = sizes[-1]
-        free = left | {largest: left[largest] - 1}
-        options = undominated(sizes, free, capacity - largest) or [[]]
-        for items in reversed(options):  # the fullest is taken up first
-            filling = usage([largest, *items])
-            times = applied(filling, left)
-            rest = dict(left)
-            for size, n in filling:
-                rest[size] -= n * times
-            lost = times * (capacity - largest - sum(items))
-            open_branches.append(
-                ({s: n for s, n in rest.items() if n}, used + times, waste + lost, [*plan, (filling, times)])
-            )
+    for spare_short in (False, True):
+        reached: dict[int, int] = {}  # fewest sequences used so far for what was left
+        steps = 0
+        # Each entry: counts left, sequences used, the choice that led here, further choices.
+        path = [(counts, 0, None, completions(counts, capacity, spare_short))] if most > least else []
+        while path and most > least and steps < BRANCHES:
+            left, used, _, choices = path[-1]
+            choice = next(choices, None)
+            if choice is None:
+                path.pop()
+                continue
+            steps += 1
+            filling, times = choice
+            rest = left | {size: left[size] - n * times for size, n in filling}
+            rest = {size: n for size, n in rest.items() if n}
+            total = used + times
+            # The room wasted so far shows in how many sequences the rest needs at least.
+            if total + -(-sum(size * n for size, n in rest.items()) // capacity) >= most:
+                continue
+            if not rest:
+                best, most = [*(entry[2] for entry in path[1:]), choice], total
+                continue
+            state = hash(frozenset(rest.items()))
+            if reached.get(state, most) > total:
+                reached[state] = total
+                path.append((rest, total, choice, completions(rest, capacity, spare_short)))
     return best
 
 
