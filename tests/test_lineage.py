@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import deque
+from random import Random
 
 from tripmart.operators.graph import closure
 from tripmart.plans import jobs
@@ -161,3 +162,64 @@ def test_failed_tests_lead_to_source_columns(spark):
         ("trips", "elsewhere", "warn", None, None),
     }
     assert found.count() == 7
+
+
+def _stale_by_hand(events):
+    """Runs on stale data, straight from the definition: look at every earlier build of every input."""
+    runs, ins, outs = {}, {}, {}
+    for at, kind, ns, job, run, inputs, outputs in events:
+        r = runs.setdefault((ns, job, run), {"start": None, "end": None, "state": None})
+        if kind == "START":
+            r["start"] = min(at, r["start"] or at)
+        else:
+            r["end"], r["state"] = at, kind
+        ins.setdefault((ns, job), set()).update(inputs or [])
+        outs.setdefault((ns, job), set()).update(outputs or [])
+    used = {}
+    for key, r in runs.items():
+        for dataset in ins[key[:2]] if r["start"] else ():
+            earlier = [k for k, b in runs.items() if b["end"] and b["end"] < r["start"] and dataset in outs[k[:2]]]
+            last = max((runs[k]["end"] for k in earlier), default=None)
+            used[key, dataset] = [k for k in earlier if runs[k]["end"] == last]
+    bad = {k for k, r in runs.items() if r["state"] in ("FAIL", "ABORT")}
+    while new := {key for (key, _), builds in used.items() if key not in bad and bad & set(builds)}:
+        bad |= new
+    return {
+        (*key, dataset, runs[key]["start"], any(runs[b]["state"] in ("FAIL", "ABORT") for b in builds))
+        for (key, dataset), builds in used.items()
+        if runs[key]["state"] == "COMPLETE" and bad & set(builds)
+    }
+
+
+def test_builds_on_stale_data(spark):
+    # Runs made up for the test: hours apart over several days, with many ties.
+    random = Random(3)
+    graph = {"load": ([], ["a"]), "clean": (["a"], ["b"]), "join": (["a", "b", "c"], ["c"]), "copy": (["b"], ["a", "d"]), "read": (["c", "d"], [])}
+    events = []
+    for n in range(120):
+        job = random.choice(list(graph))
+        start = T + dt.timedelta(hours=random.randrange(150))
+        if random.random() < 0.95:
+            events.append((start, "START", "ns", job, f"r{n}", *graph[job]))
+        if random.random() < 0.95:
+            state = random.choices(["COMPLETE", "FAIL", "ABORT"], [8, 1, 1])[0]
+            events.append((start + dt.timedelta(hours=random.randrange(4)), state, "ns", job, f"r{n}", None, None))
+    expected = _stale_by_hand(events)
+    assert {e[-1] for e in expected} == {True, False}
+    found = [tuple(r) for r in L.builds_on_stale_data(spark.createDataFrame(events * 2, LINEAGE_EVENTS)).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_lineage_gaps(spark):
+    events = _events(spark, [("j1", ["a"], ["b"]), ("j2", ["b", "x"], ["c"]), ("j3", ["s"], ["s"])])
+    # Declared columns made up for the test; a to c is reported only through b.
+    declared = [("a", "k", "b", "k"), ("a", "k", "b", "k"), ("a", "k", "c", "k"), ("a", "k", "c", "m"), ("a", "k", "c", "m"), ("b", "k", "C", "k")]
+    columns = [dict(zip(("src_dataset", "src_column", "dst_dataset", "dst_column"), d)) for d in declared]
+    edges = spark.createDataFrame([tuple(c.get(f) for f in COLUMN_LINEAGE.fieldNames()) for c in columns], COLUMN_LINEAGE)
+    assert {tuple(r) for r in L.lineage_gaps(events, edges).collect()} == {
+        ("a", "c", "not_reported", 2),
+        ("b", "C", "not_reported", 1),
+        ("b", "c", "not_declared", 0),
+        ("x", "c", "not_declared", 0),
+        ("s", "s", "not_declared", 0),
+    }

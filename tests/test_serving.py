@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators import checks as C
@@ -159,3 +160,64 @@ def test_unusual_days_know_quiet_sundays(spark):
         (dt.date(2023, 1, 21), "trip_count", 300.0, 100.5, 0.5, "high"),
         (dt.date(2023, 2, 15), "trip_count", 9.0, 2.0, 1.0, "high"),
     ]
+
+
+def test_validation_layers_compared(spark):
+    table = fct(
+        spark,
+        {"trip_distance": 5.0, "trip_duration_min": 20, "avg_speed_mph": 15.0, "total_amount": 10.0},
+        {"trip_distance": 200.0, "trip_duration_min": 500, "avg_speed_mph": 24.0, "total_amount": 0.1},  # at the limits
+        {"trip_distance": 5.0, "trip_duration_min": -3, "total_amount": 7.5},
+        {"trip_distance": 5.0, "trip_duration_min": 501, "avg_speed_mph": 0.6, "total_amount": 2.0},
+        {"passenger_count": 11, "total_amount": 3.0},
+        {},
+    )
+    assert found(Q.compare_validation_layers(table)) == sorted(
+        [
+            (False, False, False, False, False, "none", 3, 10.1),
+            (True, True, False, False, True, "both", 1, 7.5),
+            (False, False, False, False, True, "expectations", 1, 2.0),
+            (False, False, True, False, False, "tests", 1, 3.0),
+        ],
+        key=str,
+    )
+
+
+def test_double_counted_revenue(spark):
+    # Record 1 landed twice, and its pickup zone is listed twice; record 2 equals it but for its number.
+    staged = [(1, 2, 10.1), (1, 2, 10.1), (2, 2, 10.1), (3, 1, 5.0)]
+    lake = spark.createDataFrame(
+        [(NOON, NOON, 1.0, zone, 1, amount, n) for n, zone, amount in staged],
+        "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, trip_distance double, pu_location_id int,"
+        " do_location_id int, total_amount double, record int",
+    )
+    for column, kind in [("passenger_count", "int"), ("payment_type", "int"), ("vendor_id", "int"), ("fare_amount", "double"), ("tip_amount", "double")]:
+        lake = lake.withColumn(column, F.lit(None).cast(kind))
+    trips = M.stg_trips(lake, ["record"])
+    table = M.fact_from_lake(lake, zone_table(spark))
+    # Reported: 3 rows x 2 listings x 10.10 + 5.00; true: 2 x 10.10 + 5.00.
+    assert found(S.double_counted_revenue(trips, table, ["record"])) == [(DAY, 7, 3, 1, 3, 65.6, 25.2)]
+
+
+def test_report_completeness(spark):
+    eight = dt.datetime(2023, 1, 6, 8)
+    late = [(DAY, 1.5, NOON), (DAY, 2.25, eight - dt.timedelta(microseconds=1)), (DAY, 4.0, eight), (dt.date(2023, 1, 4), 9.0, eight)]
+    table = spark.createDataFrame(late, "pickup_date date, total_amount double, kafka_ts timestamp_ntz")
+    assert found(S.report_completeness(table, "kafka_ts")) == [
+        (dt.date(2023, 1, 4), 0, 1, 0.0, 9.0, 0.0),
+        (DAY, 2, 3, 3.75, 7.75, 200 / 3),
+    ]
+
+
+def test_incidents_of_the_history(spark):
+    def at(hour):
+        return dt.datetime(2023, 1, 5, hour)
+
+    # A made-up history: run 3 has two outcomes, run 5 an unknown one.
+    outcomes = [(1, "warn", 4), (2, "pass", 0), (3, "pass", 0), (3, "warn", 2), (4, "fail", None), (5, "error", 99), (6, "pass", 0), (7, "pass", 0), (8, "fail", None)]
+    rows = [(at(h), "m", "t", status, n) for h, status, n in outcomes] + [(at(1), "m", "T", "pass", 0)]
+    assert found(Q.test_incidents(spark.createDataFrame(rows[::-1] * 2, HISTORY_SCHEMA))) == [
+        ("m", "t", at(1), at(2), 1, "warn", 4),
+        ("m", "t", at(3), at(6), 2, "fail", 2),
+        ("m", "t", at(8), None, 1, "fail", None),
+    ]

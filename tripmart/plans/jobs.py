@@ -727,3 +727,41 @@ def refresh_dashboards(spark: SparkSession, source_dir: str, marts: str | None =
     """Take in newly landed files, then store the datasets of all dashboards; one row per dataset."""
     store = stored_marts(spark, source_dir, marts)
     return D.refresh(store, read_table(spark, source_dir, "test_results"), DEFAULT_AS_OF)
+
+
+# ---------------------------------------------------------------- reviews
+
+
+def test_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each test stopped passing, how badly, and when it recovered."""
+    return Q.test_incidents(read_table(spark, source_dir, "test_results"))
+
+
+def compare_validation_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that the data tests catch, that the expectations catch, and that both do."""
+    return Q.compare_validation_layers(lazy_fct(spark, source_dir))
+
+
+def double_counted_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips and revenue counted twice, by records landed again or zones listed again."""
+    record = ["source_file", "source_row"]
+    trips = M.stg_trips(lazy_lake(spark, source_dir, record), record)
+    return S.double_counted_revenue(trips, lazy_fct(spark, source_dir), record)
+
+
+def report_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each day had arrived when its report went out the next morning."""
+    fct = stream_ingest_trips(spark, source_dir)
+    key = ["kafka_partition", "kafka_offset"]
+    arrival = read_table(spark, source_dir, "trip_feed").groupBy(*key).agg(F.min("kafka_ts").alias("kafka_ts"))
+    return S.report_completeness(fct.join(arrival, key), "kafka_ts")
+
+
+def builds_on_stale_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed runs that read what a failed build, or one after it, had left."""
+    return L.builds_on_stale_data(_events(spark, source_dir))
+
+
+def lineage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dataset pairs missing from the run events or from the declared columns."""
+    return L.lineage_gaps(_events(spark, source_dir), read_table(spark, source_dir, "column_lineage"))

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripmart.operators.graph import closure, direct_step, largest_upstream, reach, via_step
 from tripmart.plans.quality import IMPLAUSIBLE_TRIP
 from tripmart.operators.checks import violations
+from tripmart.session import shared_dir
 
 TERMINAL = ["COMPLETE", "FAIL", "ABORT"]
 # Tie-break among terminal events at the same time: higher wins.
@@ -129,6 +131,66 @@ def outdated_datasets(events: DataFrame) -> DataFrame:
     return built.withColumnRenamed("value", "built_at").join(newest, "dataset", "left").where(outdated)
 
 
+def _latest_before(builds: DataFrame, reads: DataFrame) -> DataFrame:
+    """``dataset, start_time, end_time``: the greatest end of a build before each time a dataset was read.
+
+    Times are ordered within days, and each day starts from the last build of the
+    days before it, so that no task orders the whole history of a much used dataset.
+    """
+    time = builds.select("dataset", F.col("end_time").alias("at"), F.col("end_time").alias("built"))
+    time = time.unionByName(reads.select("dataset", F.col("start_time").alias("at")), allowMissingColumns=True)
+    time = time.distinct().withColumn("day", F.to_date("at"))
+    earlier = Window.partitionBy("dataset").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = time.groupBy("dataset", "day").agg(F.max("built").alias("last")).select("dataset", "day", F.max("last").over(earlier).alias("before"))
+    # A read comes before a build that ended at the same time: its missing value sorts first.
+    same_day = Window.partitionBy("dataset", "day").orderBy("at", "built").rowsBetween(Window.unboundedPreceding, 0)
+    found = time.withColumn("latest", F.max("built").over(same_day)).where(F.col("built").isNull()).join(days, ["dataset", "day"])
+    return found.select("dataset", F.col("at").alias("start_time"), F.coalesce("latest", "before").alias("end_time"))
+
+
+def builds_on_stale_data(events: DataFrame) -> DataFrame:
+    """Completed runs to repeat: the latest build of something they read had failed, or had itself read such data.
+
+    A run reads of each input what the build that ended last before the run's start left
+    behind; of builds that ended together, all count. Returns one row per run and input:
+    ``namespace, job, run_id, dataset, start_time, failed_directly``, the last false if the fault
+    lies further back. Faults spread one build further per round.
+    """
+    outputs, inputs = _sides(lineage_edges(events))
+    jobs = ["namespace", "job"]
+    runs = lineage_runs(events).select(*jobs, F.struct(*RUN_KEY).alias("run"), "start_time", "end_time", "state")
+    builds = runs.where(F.col("end_time").isNotNull()).join(outputs, jobs)
+    builds = builds.select("dataset", "end_time", F.col("run").alias("build"), (F.col("state") != "COMPLETE").alias("failed"))
+    reads = runs.where(F.col("start_time").isNotNull()).join(inputs, jobs).select("run", "state", "start_time", "dataset")
+    shared_dir(events.sparkSession)
+    used = reads.join(_latest_before(builds, reads), ["dataset", "start_time"]).join(builds, ["dataset", "end_time"]).checkpoint()
+
+    failed = used.where("failed").select(F.col("build").alias("n_run")).distinct()
+    stale = reach(failed, direct_step(used, child=["build"], parent=["run"], node=["run"]), ["run"])
+    stale = stale.select(F.col("n_run").alias("build"), F.lit(True).alias("stale"))
+    found = used.where(F.col("state") == "COMPLETE").join(stale, "build", "left").where(F.col("failed") | F.col("stale"))
+    found = found.groupBy("run", "dataset", "start_time").agg(F.max("failed").alias("failed_directly"))
+    return found.select("run.*", "dataset", "start_time", "failed_directly")
+
+
+def lineage_gaps(events: DataFrame, column_edges: DataFrame) -> DataFrame:
+    """Pairs of datasets that only the runs or only the declared columns connect.
+
+    Returns ``upstream, downstream, gap, column_edges``. ``gap`` is ``not_reported`` for a pair that is
+    declared column by column but that no job's inputs and outputs show, and
+    ``not_declared`` for the opposite. Paths through a third dataset do not count.
+    """
+    outputs, inputs = _sides(lineage_edges(events))
+    pair = ["upstream", "downstream"]
+    reported = inputs.withColumnRenamed("dataset", "upstream").join(outputs.withColumnRenamed("dataset", "downstream"), ["namespace", "job"])
+    reported = reported.select(*pair, F.lit(True).alias("reported")).distinct()
+    columns = column_edges.select(F.col("src_dataset").alias("upstream"), F.col("dst_dataset").alias("downstream"), "src_column", "dst_column")
+    declared = columns.distinct().groupBy(*pair).agg(F.count(F.lit(1)).alias("column_edges"))
+    one_sided = declared.join(reported, pair, "full").where(F.col("reported").isNull() | F.col("column_edges").isNull())
+    gap = F.when(F.col("reported"), "not_declared").otherwise("not_reported")
+    return one_sided.select(*pair, gap.alias("gap"), F.coalesce("column_edges", F.lit(0)).cast("long").alias("column_edges"))
+
+
 def _column_step(column_edges: DataFrame):
     return direct_step(
         column_edges,

@@ -18,8 +18,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from tripmart.functions import ntz_literal
+from tripmart.functions import exact_money_sum, ntz_literal
 from tripmart.operators import checks as C
 from tripmart.operators.distribution import quantile_check, rank_quantiles
 
@@ -102,6 +103,27 @@ def daily_count_reconciliation(fct: DataFrame, daily: DataFrame, how: str = "inn
     return C.reconcile_counts(fct, daily, "pickup_date", "trip_count", 0.01, how)
 
 
+def compare_validation_layers(fct: DataFrame) -> DataFrame:
+    """Trips and revenue for every combination of data tests and expectations that fact trips fail.
+
+    Returns a flag per check, ``caught_by`` (``both``, ``tests``, ``expectations`` or ``none``), ``trips`` and
+    ``revenue``. A check that cannot be decided for lack of a value counts as passed.
+    """
+    tests = {"implausible": IMPLAUSIBLE_TRIP, "impossible": IMPOSSIBLE_TRIP, "excess_passengers": EXCESS_PASSENGERS}
+    expectations = {
+        f"{column.removeprefix('trip_').removesuffix('_min')}_out_of_range": f"{column} < {low} OR {column} > {high}"
+        for column, low, high in RANGE_EXPECTATIONS
+    }
+    flags = [F.coalesce(F.expr(rule), F.lit(False)).alias(name) for name, rule in (tests | expectations).items()]
+    counted = fct.select(*flags, "total_amount").groupBy(*tests, *expectations)
+    counted = counted.agg(F.count(F.lit(1)).alias("trips"), exact_money_sum("total_amount").alias("revenue"))
+    by_test, by_expectation = (F.greatest(*names) for names in (tests, expectations))
+    caught_by = (
+        F.when(by_test & by_expectation, "both").when(by_test, "tests").when(by_expectation, "expectations").otherwise("none")
+    )
+    return counted.select(*tests, *expectations, caught_by.alias("caught_by"), "trips", "revenue")
+
+
 # ------------------------------------------------------------ rule evaluation
 
 
@@ -590,3 +612,28 @@ __all__ = [
     "run_test_suite",
     "suite_verdict",
 ]
+
+
+def test_incidents(history: DataFrame) -> DataFrame:
+    """Unbroken series of runs in which a test did not pass, from the stored history.
+
+    Returns ``model_name, test_name, started_at, recovered_at`` (the run that passed again, NULL while
+    open), ``runs``, ``status`` (``fail`` if any run failed, else ``warn``) and ``max_failures``. If one run left several
+    outcomes of a test, the worst counts; outcomes other than pass, warn and fail are ignored.
+    """
+    test = ["model_name", "test_name"]
+    severity = F.when(F.col("status") == "fail", 2).when(F.col("status") == "warn", 1).when(F.col("status") == "pass", 0)
+    runs = history.withColumn("severity", severity).where(F.col("severity").isNotNull())
+    runs = runs.groupBy(*test, "run_at").agg(F.max("severity").alias("severity"), F.max("failures").alias("failures"))
+    # Passes before a run number the series; the pass that ends a series belongs to it.
+    before = Window.partitionBy(*test).orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
+    passed = F.col("severity") == 0
+    series = runs.withColumn("series", F.coalesce(F.count_if(passed).over(before), F.lit(0))).groupBy(*test, "series")
+    found = series.agg(
+        F.min(F.when(~passed, F.col("run_at"))).alias("started_at"),
+        F.max(F.when(passed, F.col("run_at"))).alias("recovered_at"),
+        F.count_if(~passed).alias("runs"),
+        F.when(F.max("severity") == 2, "fail").otherwise("warn").alias("status"),
+        F.max(F.when(~passed, F.col("failures"))).alias("max_failures"),
+    )
+    return found.where(F.col("runs") > 0).drop("series")

@@ -255,3 +255,47 @@ def money_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(
         *[round_half_even(F.col(c), 2).alias(c) if c in columns else F.col(c) for c in df.columns]
     )
+
+
+def double_counted_revenue(trips: DataFrame, fct: DataFrame, record: Sequence[str]) -> DataFrame:
+    """How far each day's reported trips and revenue exceed the true ones.
+
+    ``trips`` are the staged trips with the columns ``record`` that tell landed records apart. ``relanded_trips``
+    counts records landed again, ``zone_copies`` the fact rows that zone ids listed
+    more than once add. Days without any double count have 0 in both.
+    """
+    reported = fct.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("reported_trips"), exact_money_sum("total_amount").alias("reported_revenue")
+    )
+    dated = trips.select(F.to_date("pickup_datetime").alias("pickup_date"), *record, "total_amount")
+    records = dated.groupBy("pickup_date", *record).agg(F.count(F.lit(1)).alias("landed"), F.max("total_amount").alias("total_amount"))
+    true = records.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("true_trips"),
+        F.sum("landed").alias("staged"),
+        exact_money_sum("total_amount").alias("true_revenue"),
+    )
+    return reported.join(true, "pickup_date").select(
+        "pickup_date",
+        "reported_trips",
+        "true_trips",
+        (F.col("staged") - F.col("true_trips")).alias("relanded_trips"),
+        (F.col("reported_trips") - F.col("staged")).alias("zone_copies"),
+        "reported_revenue",
+        "true_revenue",
+    )
+
+
+def report_completeness(fct: DataFrame, arrived: str, hour: int = 8) -> DataFrame:
+    """What each day's report showed, sent at ``hour`` o'clock UTC on the next day, beside the final figures.
+
+    ``arrived`` names the column of ``fct`` with the time when a trip's message arrived.
+    """
+    sent = F.date_add("pickup_date", 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hour))
+    shown = F.col(arrived) < sent
+    days = fct.groupBy("pickup_date").agg(
+        F.count_if(shown).alias("reported_trips"),
+        F.count(F.lit(1)).alias("final_trips"),
+        F.coalesce(exact_money_sum(F.when(shown, F.col("total_amount"))), F.lit(0.0)).alias("reported_revenue"),
+        exact_money_sum("total_amount").alias("final_revenue"),
+    )
+    return days.withColumn("reported_pct", F.lit(100.0) * F.col("reported_trips") / F.col("final_trips"))
