@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tripmart.llm.repeated_passages import remove_repeats
+from tripmart.llm.repeated_passages import anchors, remove_repeats
 
 
 def plain(docs, window):
@@ -46,3 +46,8 @@ def test_missing_ids_and_no_rows(spark):
     found = {r.doc_id: r.n_removed for r in remove_repeats(rows).collect()}
     assert found == {None: 0, 1: 0, 2: 17}
     assert remove_repeats(rows.limit(0)).count() == 0
+
+
+def test_a_document_has_far_fewer_anchors_than_words(spark):
+    docs = [(k, " ".join(f"w{k}x{n}" for n in range(2000))) for k in range(5)]
+    assert anchors(spark.createDataFrame(docs, "doc_id long, text string"), 13).count() < 5 * 2000 / 3
