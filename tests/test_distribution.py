@@ -94,3 +94,14 @@ def test_approx_jobs_on_odd_tables(spark, odd):
         sel = fct["payment_type"].isna() if r.payment_type is None else fct["payment_type"] == r.payment_type
         xs = np.sort(fct.loc[sel, "fare_amount"].dropna().to_numpy())
         assert r.n == len(xs) and r.q1 <= r.median <= r.q3
+
+
+def test_approximate_box_stats_keep_the_rows_of_a_group_spread(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS g", "CAST(id AS double) AS x")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = box_stats(rows, "x", "g", exact=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
