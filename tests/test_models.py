@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tripmart.plans import jobs
 from tripmart.plans import marts as M
 from tripmart.sources.schemas import LAKE_TRIPS, ZONE_SEED
 
@@ -146,3 +147,15 @@ def test_large_dimension_is_not_broadcast(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plans[0]
     assert "BroadcastHashJoin" not in plans[1]
+
+
+def test_trips_are_dealt_to_tasks_before_they_are_enriched(spark, sf001, monkeypatch):
+    plans, write = [], M.write_partitioned
+
+    def keep_plan(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(M, "write_partitioned", keep_plan)
+    stored = jobs.build_marts(spark, sf001)
+    assert stored.count() and 0 < plans[0].index("Join") < plans[0].index("RepartitionByExpression")
