@@ -1,6 +1,7 @@
 """Repeated byte strings against comparing every string with every other."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -41,3 +42,12 @@ def test_same_bytes_go_as_with_every_comparison(spark, length):
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(frame, length).collect()}
     assert found == plain(docs, length)
     assert remove_repeats(frame.limit(0), length).count() == 0
+
+
+def test_memory_grows_with_the_text_and_not_its_square():
+    text = b"a" * 20_000 + b"b"
+    tracemalloc.start()
+    order = suffix_array(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert order == [*range(20_001)] and peak < 10_000_000
