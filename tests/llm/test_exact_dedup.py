@@ -67,6 +67,14 @@ def test_null_ids_repeated_rows_and_no_rows(spark, index):
     assert deduplicate(index, frame(spark, [])).count() == 0
 
 
+def test_a_batch_adds_one_file_per_bucket_however_many_tasks_write(spark, index, monkeypatch):
+    kind = type(spark.range(0))
+    deal = kind.repartition
+    monkeypatch.setattr(kind, "repartition", lambda rows, tasks, *columns: deal(rows, 7, *columns))
+    deduplicate(index, frame(spark, [(k, str(k)) for k in range(200)]))
+    assert len(index.rows().inputFiles()) == index.buckets
+
+
 def test_index_is_read_without_a_shuffle(spark, index):
     deduplicate(index, frame(spark, ROWS)).collect()
     groups = index.rows().select("digest")
